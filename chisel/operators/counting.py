@@ -55,11 +55,15 @@ def count_documents(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
 
     The ``n`` record is present only when there is at least one document.
     """
+    # The kind is read from an aggregate output, not from the grouping key: a filter
+    # on a grouping key would be pushed below the aggregation and split it into one
+    # tokenizing scan per kind, while this way every kind shares one aggregation.
     grouped = (term_rows(docs, stopwords, with_document_marker=True)
                .groupBy("term", "category")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("docs")))
+               .agg(F.count(F.lit(1)).cast("bigint").alias("docs"),
+                    F.max(F.col("term").isNull()).alias("_marker")))
     pairs = grouped.select(
-        F.when(F.col("term").isNull(), F.lit("c")).otherwise(F.lit("t")).alias("kind"),
+        F.when(F.col("_marker"), F.lit("c")).otherwise(F.lit("t")).alias("kind"),
         "term", "category", "docs")
     total = (pairs.where(F.col("kind") == "c")
              .agg(F.sum("docs").cast("bigint").alias("docs"))

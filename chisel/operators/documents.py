@@ -17,6 +17,19 @@ LABEL_FIELD = "category"
 TEXT_FIELD = "reviewText"
 
 
+def parse_once(lines: DataFrame, value: str, fields: list[str],
+               keep: tuple[str, ...]) -> DataFrame:
+    """``(*keep, _line, _r)`` with ``_r`` the line parsed as one JSON object (null if not).
+
+    The parsed record comes out of a one-row ``explode_outer``: filters on it stay
+    above the generator, so Catalyst cannot push them down to the scan as a second
+    copy of the parse. Each line is parsed exactly once.
+    """
+    record = J.parse_object(F.col(value), fields)
+    return lines.select(*keep, F.col(value).alias("_line"),
+                        F.explode_outer(F.array(record)).alias("_r"))
+
+
 def parse_review_lines(lines: DataFrame, value: str = "value",
                        label_field: str = LABEL_FIELD, text_field: str = TEXT_FIELD,
                        keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -26,8 +39,7 @@ def parse_review_lines(lines: DataFrame, value: str = "value",
     ``review_text`` is the text field when it is a string, a number's JSON text
     when it is a number, else null. Other lines give no row.
     """
-    record = J.parse_object(F.col(value), [label_field, text_field])
-    parsed = lines.select(*keep, F.col(value).alias("_line"), record.alias("_r"))
+    parsed = parse_once(lines, value, [label_field, text_field], keep)
     return (parsed.where(F.col("_r").isNotNull())
             .select(*keep,
                     J.string_value(F.col("_r")[label_field]).alias("category"),
@@ -60,11 +72,12 @@ def review_documents(lines: DataFrame, value: str = "value",
 def rejected_review_lines(lines: DataFrame, value: str = "value",
                           keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Lines that give no document, with the reason: ``unparsable`` or ``unlabelled``."""
-    record = J.parse_object(F.col(value), [LABEL_FIELD])
+    record = F.col("_r")
     label = J.string_value(record[LABEL_FIELD])
     reason = (F.when(record.isNull(), F.lit("unparsable"))
               .when(~has_label(label) | label.isNull(), F.lit("unlabelled")))
-    return (lines.select(*keep, reason.alias("reason"), F.col(value).alias("value"))
+    return (parse_once(lines, value, [LABEL_FIELD], keep)
+            .select(*keep, reason.alias("reason"), F.col("_line").alias("value"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -86,8 +99,8 @@ def json_field_documents(lines: DataFrame, text_field: str, value: str = "value"
 
     The text is the field's string value, '' when missing, null or not a string.
     """
-    record = J.parse_object(F.col(value), [LABEL_FIELD, text_field])
-    parsed = lines.select(*keep, record.alias("_r")).where(F.col("_r").isNotNull())
+    parsed = parse_once(lines, value, [LABEL_FIELD, text_field], keep) \
+        .where(F.col("_r").isNotNull())
     docs = parsed.select(
         *keep,
         J.string_value(F.col("_r")[LABEL_FIELD]).alias("category"),
@@ -106,8 +119,7 @@ def rating_documents(lines: DataFrame, value: str = "value",
     The ``category`` field is ignored; a missing, null, NaN, fractional or string
     rating gives no document. Text is the review text as for review documents.
     """
-    record = J.parse_object(F.col(value), [RATING_FIELD, TEXT_FIELD])
-    parsed = lines.select(*keep, F.col(value).alias("_line"), record.alias("_r"))
+    parsed = parse_once(lines, value, [RATING_FIELD, TEXT_FIELD], keep)
     rating = J.number_value(F.col("_r")[RATING_FIELD])
     text = J.string_or_number_text(F.col("_r")[TEXT_FIELD], F.col("_line"), TEXT_FIELD)
     return (parsed.where(F.col("_r").isNotNull())

@@ -50,6 +50,17 @@ def report_of_documents(docs: DataFrame, stopwords: Stopwords, k: int = TOP_K) -
     return report.report_lines(top_terms_of_documents(docs, stopwords, k))
 
 
+def merged_shard_counts(shards: list[DataFrame], stopwords: Stopwords) -> DataFrame:
+    """Count each shard of review lines on its own and add the partial counts per key.
+
+    The result equals the counts of all shards' lines together, whatever the cut:
+    every count is a number of documents, and documents are never split.
+    """
+    partials = [counting.count_documents(review_documents(shard, keep=()), stopwords)
+                for shard in shards]
+    return counting.merge_counts(*partials)
+
+
 def read_stopword_file(spark: SparkSession, path: str) -> Stopwords:
     """Stopwords from a text file, one word per line."""
     return Stopwords.of(load_stopwords(spark.read.text(path)))

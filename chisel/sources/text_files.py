@@ -9,6 +9,8 @@ or a lone CR, and keeps every other character.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,10 @@ def read_numbered_lines(spark: SparkSession, folder: str, relative_to: str | Non
     ``file`` is the file's path relative to ``relative_to`` (default: the folder),
     ``line_no`` the 1-based line number within the file. Empty lines are rows too.
     """
-    base = qualified_path(spark, relative_to or folder).rstrip("/") + "/"
+    # Spark reports each file as an encoded URI whose scheme and authority may be
+    # spelled differently from the folder's (file:/x versus file:///x), so only the
+    # path parts are compared; the relative rest is then percent-decoded.
+    base = urlparse(qualified_path(spark, relative_to or folder)).path.rstrip("/") + "/"
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     raw = reader.text(folder).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -43,8 +48,10 @@ def read_numbered_lines(spark: SparkSession, folder: str, relative_to: str | Non
     offsets = splits.select("_path", "_split", "_first",
                             F.coalesce(F.sum("_lines").over(per_file), F.lit(0)).alias("_offset"))
     numbered = raw.join(offsets, ["_path", "_split"], "inner")
-    relative = F.when(F.col("_path").startswith(base),
-                      F.expr(f"substring(_path, {len(base) + 1})")).otherwise(F.col("_path"))
+    path_part = F.regexp_replace("_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    rest = F.when(path_part.startswith(base), F.substring(path_part, len(base) + 1, 1 << 30))
+    # url_decode reads '+' as a space, so a literal '+' is protected first.
+    relative = F.coalesce(F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B"))), F.col("_path"))
     return numbered.select(
         relative.alias("file"),
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
@@ -87,3 +94,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder (recursively). Callers pass only paths they created."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

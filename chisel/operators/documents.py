@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chisel.functions import html as H
 from chisel.functions import json as J
 
 LABEL_FIELD = "category"
@@ -143,3 +144,13 @@ def labelled_by_join(table: DataFrame, labels: DataFrame, key: str, label: str,
             .join(tagged, key, "inner")
             .select(key, "category", "text")
             .where(has_label(F.col("category"))))
+
+
+def page_documents(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """Raw HTML pages labelled by their declared language, with their visible text.
+
+    Pages without a ``lang`` attribute on the ``<html>`` tag give no document.
+    """
+    return (pages.select(*keep, H.declared_language(F.col(html)).alias("category"),
+                         F.coalesce(H.visible_text(F.col(html)), F.lit("")).alias("text"))
+            .where(has_label(F.col("category"))))

@@ -381,6 +381,11 @@ def top_terms_by_toxicity(spark, root) -> DataFrame:
     return _top(_judged_documents(spark, root, "toxic"), spark, root)
 
 
+def top_terms_by_page_language(spark, root) -> DataFrame:
+    """The most distinctive visible words of raw web pages per declared page language."""
+    return _top(documents.page_documents(table(spark, root, "pages")), spark, root)
+
+
 def top_terms_by_role(spark, root) -> DataFrame:
     turns = table(spark, root, "conversations")
     return _top(documents.table_documents(turns, "role", "text", keep=("conv_id", "turn")),

@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chisel.plans.workspace import checkpoint_root
+
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as Spark reports file paths."""
@@ -23,6 +25,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toUri().toString()
 
 
+# Most file splits whose line offsets are broadcast to every task (about 250 bytes
+# each); beyond it the offsets are joined with a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def read_numbered_lines(spark: SparkSession, folder: str, relative_to: str | None = None,
                         recursive: bool = True) -> DataFrame:
     """``(file, line_no, value)``: every physical line of every file under ``folder``.
@@ -47,6 +54,12 @@ def read_numbered_lines(spark: SparkSession, folder: str, relative_to: str | Non
         Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_split", "_first",
                             F.coalesce(F.sum("_lines").over(per_file), F.lit(0)).alias("_offset"))
+    # One row per file split: materialize it (a full pass that only counts lines) so
+    # that its size is known, and broadcast it only when that size is bounded.
+    checkpoint_root(spark)
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_path", "_split"], "inner")
     path_part = F.regexp_replace("_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     rest = F.when(path_part.startswith(base), F.substring(path_part, len(base) + 1, 1 << 30))

@@ -154,3 +154,19 @@ def page_documents(pages: DataFrame, html: str = "html", keep: tuple[str, ...] =
     return (pages.select(*keep, H.declared_language(F.col(html)).alias("category"),
                          F.coalesce(H.visible_text(F.col(html)), F.lit("")).alias("text"))
             .where(has_label(F.col("category"))))
+
+
+def helpfulness_documents(records: DataFrame, votes: str = "helpful", text: str = "review_text",
+                          keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
+    """Reviews labelled by reader votes ``[yes, total]``: ``helpful`` when most voters said yes.
+
+    A review with no votes, a missing vote pair, or a pair that is not
+    ``0 <= yes <= total`` gives no document. Repeated rows count as in
+    :func:`table_documents`.
+    """
+    yes, total = F.get(F.col(votes), 0), F.get(F.col(votes), 1)
+    valid = (F.size(F.col(votes)) == 2) & (total > 0) & (yes >= 0) & (yes <= total)
+    label = F.when(valid, F.when(yes * 2 > total, F.lit("helpful")).otherwise(F.lit("unhelpful")))
+    return (records.select(*keep, label.alias("category"),
+                           F.coalesce(F.col(text), F.lit("")).alias("text"))
+            .where(F.col("category").isNotNull()))

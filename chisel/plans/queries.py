@@ -348,6 +348,12 @@ def top_terms_from_records(spark, root) -> DataFrame:
     return _top(record_documents(spark, root), spark, root)
 
 
+def top_terms_by_helpfulness(spark, root) -> DataFrame:
+    """Terms that separate reviews most voters found helpful from the others (typed reviews)."""
+    records = table(spark, root, "review_records")
+    return _top(documents.helpfulness_documents(records), spark, root)
+
+
 def report_from_records(spark, root) -> DataFrame:
     """The full report of the typed review table, written as one file and read back."""
     path = new_run_folder(spark, "report") + "/report.txt"

@@ -76,3 +76,23 @@ def test_top_terms_by_language(spark, data_dir, scale):
     expected = sorted(brute.top_terms(brute.scores(a, n_c, n)))
     got = sorted(tuple(r) for r in Q.top_terms_by_language(spark, _root(data_dir, scale)).collect())
     assert got == expected
+
+
+def _helpfulness(votes):
+    if votes is None or len(votes) != 2 or votes[0] is None or votes[1] is None:
+        return None
+    yes, total = votes
+    if total <= 0 or yes < 0 or yes > total:
+        return None
+    return "helpful" if 2 * yes > total else "unhelpful"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_terms_by_helpfulness(spark, data_dir, scale):
+    docs = [(_helpfulness(r["helpful"]), r["review_text"] or "")
+            for r in _table(data_dir, scale, "review_records")]
+    docs = [d for d in docs if d[0] is not None]
+    a, n_c, n = brute.counts(docs, _stopwords(data_dir, scale))
+    expected = sorted(brute.top_terms(brute.scores(a, n_c, n)))
+    got = sorted(tuple(r) for r in Q.top_terms_by_helpfulness(spark, _root(data_dir, scale)).collect())
+    assert got == expected

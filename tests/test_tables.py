@@ -96,3 +96,27 @@ def test_top_terms_by_helpfulness(spark, data_dir, scale):
     expected = sorted(brute.top_terms(brute.scores(a, n_c, n)))
     got = sorted(tuple(r) for r in Q.top_terms_by_helpfulness(spark, _root(data_dir, scale)).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_incremental_report_equals_scoring_all_counts_together(spark, data_dir, scale):
+    import duckdb
+    from collections import Counter
+    from chisel.plans import reference_sql as R
+
+    a, n_c, n = brute.counts(_review_docs(data_dir, scale), _stopwords(data_dir, scale))
+    a, n_c = Counter(a), Counter(n_c)
+    con = duckdb.connect()
+    con.execute("CREATE VIEW count_lines AS SELECT * FROM read_parquet("
+                f"'{_root(data_dir, scale)}/count_lines.parquet')")
+    for kind, term, category, docs in con.execute(R.MERGED_COUNT_RUNS).fetchall():
+        if kind == "t":
+            a[(term, category)] += docs
+        elif kind == "c":
+            n_c[category] += docs
+        else:
+            n += docs
+    expected = brute.report(brute.top_terms(brute.scores(a, n_c, n)))
+    got = [r.line for r in
+           Q.incremental_term_selection(spark, _root(data_dir, scale)).orderBy("line_no").collect()]
+    assert got == expected

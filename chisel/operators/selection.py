@@ -13,10 +13,45 @@ def _ranking() -> Window:
     return Window.partitionBy("category").orderBy(F.col("chi2").desc(), F.col("term").asc())
 
 
+# Most (partition, category) blocks whose offsets are broadcast; beyond it they are joined
+# with a shuffle. A block row is a category label and three numbers.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+
 def ranked_terms(scores: DataFrame) -> DataFrame:
-    """Every scored pair with its 1-based rank in its category; no ties, no gaps."""
-    return scores.select("category", F.row_number().over(_ranking()).cast("bigint").alias("rank"),
-                         "term", "chi2")
+    """Every scored pair with its 1-based rank in its category; no ties, no gaps.
+
+    A category can hold most of the vocabulary, so it is not ranked in one window
+    task. The pairs are sorted globally by (category, score descending, term):
+    range partitioning spreads a large category, ties included, over many tasks,
+    each holding a contiguous run of ranks. Every row's position within its
+    partition is fixed by materializing the sorted rows in the session's
+    checkpoint folder. The rows per (partition, category) block then give each
+    block's first rank with a small window, and rank = block start + position.
+    """
+    from chisel.plans.workspace import checkpoint_root
+
+    spark = scores.sparkSession
+    checkpoint_root(spark)
+    ordered = (scores.select("category", "term", "chi2")
+               .orderBy(F.col("category").asc(), F.col("chi2").desc(), F.col("term").asc())
+               .select("category", "term", "chi2",
+                       F.spark_partition_id().alias("_part"),
+                       F.monotonically_increasing_id().alias("_row"))
+               .checkpoint(eager=True))
+    blocks = ordered.groupBy("_part", "category").agg(F.count(F.lit(1)).alias("_rows"),
+                                                       F.min("_row").alias("_first"))
+    before = Window.partitionBy("category").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = blocks.select("_part", "category", "_first",
+                           (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).alias("_start"))
+    starts = starts.checkpoint(eager=True)
+    if starts.count() <= MAX_BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
+    return (ordered.join(starts, ["_part", "category"], "inner")
+            .select("category",
+                    (F.col("_start") + F.col("_row") - F.col("_first")).cast("bigint").alias("rank"),
+                    "term", "chi2"))
 
 
 def top_terms(scores: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -228,3 +228,20 @@ def test_ties_at_the_cut_follow_term_order(spark):
 def test_top_terms_keep_all_when_fewer_than_k(spark, f3):
     top = top_terms_of_documents(f3, Stopwords.from_list(spark, STOP), 75).collect()
     assert len(top) == 12
+
+
+def test_ranked_terms_equal_a_window_ranking_with_many_ties(spark):
+    import random
+    rng = random.Random(3)
+    # Made-up scores for the test: one large category with long runs of equal scores.
+    rows = [("big", f"t{i:05d}", float(rng.choice([1.0, 2.5, 2.5, 7.0, rng.random()])))
+            for i in range(3000)]
+    rows += [("small", f"s{i}", float(i % 3)) for i in range(7)] + [("Big", "x", 1.0)]
+    scores = spark.createDataFrame(rows, "category string, term string, chi2 double") \
+        .repartition(5)
+    got = sorted(tuple(r) for r in selection.ranked_terms(scores).collect())
+    expected = []
+    for category in {c for c, _, _ in rows}:
+        items = sorted(((-chi2, term) for c, term, chi2 in rows if c == category))
+        expected += [(category, rank, term, -neg) for rank, (neg, term) in enumerate(items, 1)]
+    assert got == sorted(expected)

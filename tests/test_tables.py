@@ -120,3 +120,77 @@ def test_incremental_report_equals_scoring_all_counts_together(spark, data_dir,
     got = [r.line for r in
            Q.incremental_term_selection(spark, _root(data_dir, scale)).orderBy("line_no").collect()]
     assert got == expected
+
+
+def _parsed_lines(data_dir, scale):
+    import json
+    out = []
+    for row in _table(data_dir, scale, "review_lines"):
+        try:
+            record = json.loads(row["value"])
+        except (ValueError, TypeError):
+            record = None
+        out.append((row["line_id"], row["value"], record if isinstance(record, dict) else None))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rejected_review_lines(spark, data_dir, scale):
+    expected = set()
+    for line_id, value, record in _parsed_lines(data_dir, scale):
+        if record is None:
+            expected.add((line_id, "unparsable", value))
+        elif not (isinstance(record.get("category"), str) and record["category"]):
+            expected.add((line_id, "unlabelled", value))
+    got = {tuple(r) for r in Q.rejected_review_lines(spark, _root(data_dir, scale)).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_run_summary(spark, data_dir, scale):
+    docs = _review_docs(data_dir, scale)
+    got = Q.run_summary(spark, _root(data_dir, scale)).first()
+    assert (got.n, got.categories) == (len(docs), len({c for c, _ in docs}))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_terms_by_rating(spark, data_dir, scale):
+    docs = []
+    for _, value, record in _parsed_lines(data_dir, scale):
+        if record is not None and brute.is_finite_rating(record.get("overall")):
+            docs.append((str(int(record["overall"])), brute.parse_line(value)[1] or ""))
+    a, n_c, n = brute.counts(docs, _stopwords(data_dir, scale))
+    expected = sorted(brute.top_terms(brute.scores(a, n_c, n)))
+    got = sorted(tuple(r) for r in Q.top_terms_by_rating(spark, _root(data_dir, scale)).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_terms_of_summaries(spark, data_dir, scale):
+    docs = []
+    for _, _, record in _parsed_lines(data_dir, scale):
+        if record is not None and isinstance(record.get("category"), str) and record["category"]:
+            summary = record.get("summary")
+            docs.append((record["category"], summary if isinstance(summary, str) else ""))
+    a, n_c, n = brute.counts(docs, _stopwords(data_dir, scale))
+    expected = sorted(brute.top_terms(brute.scores(a, n_c, n)))
+    got = sorted(tuple(r) for r in Q.top_terms_of_summaries(spark, _root(data_dir, scale)).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_tokens_and_stopword_removal(spark, data_dir, scale):
+    stop = _stopwords(data_dir, scale)
+    expected_tokens, expected_kept = set(), set()
+    for line_id, value, _ in _parsed_lines(data_dir, scale):
+        parsed = brute.parse_line(value)
+        if parsed is None or not parsed[0]:
+            continue
+        for token in brute.pieces(parsed[1] or ""):
+            if len(token) >= 2:
+                expected_tokens.add((line_id, token))
+                if token not in stop:
+                    expected_kept.add((line_id, token))
+    root = _root(data_dir, scale)
+    assert {(r.line_id, r.token) for r in Q.tokenize_text(spark, root).collect()} == expected_tokens
+    assert {(r.line_id, r.token) for r in Q.remove_stopwords(spark, root).collect()} == expected_kept

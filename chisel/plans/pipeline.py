@@ -4,7 +4,7 @@ Single pass: documents -> one aggregation of counts at three grains -> per-term
 totals (window by term) -> category statistics (broadcast-sized join) -> scores
 -> top k per category (WindowGroupLimit before the shuffle) -> report lines.
 
-Staged, as the two-job design it replaces: a count job saves the counts table,
+Staged, as two jobs with saved output in between: a count job saves the counts table,
 a statistics job writes the small side file from the ``c`` and ``n`` records,
 and a scoring job reads only the ``t`` records and the side file. Each stage's
 output is complete when Spark's ``_SUCCESS`` marker is present, which lets a

@@ -159,15 +159,25 @@ def resume_term_selection(spark: SparkSession, lines: DataFrame | None, stopword
     return read_single_text_file(spark, report_path)
 
 
+def run_summary_of_run(spark: SparkSession, work_folder: str) -> DataFrame | None:
+    """``(n, categories)`` of a staged run's saved statistics; None before they are complete."""
+    stats_path = _complete_attempt(spark, RunLayout(work_folder).stats)
+    if stats_path is None:
+        return None
+    return run_summary_of_stats(side.read_side_file(spark, stats_path))
+
+
 def term_selection_job(spark: SparkSession, input_path: str, report_path: str,
-                       stopwords_path: str, k: int = TOP_K) -> DataFrame:
+                       stopwords_path: str, k: int = TOP_K,
+                       work_folder: str | None = None) -> DataFrame:
     """End-to-end staged term selection over a folder of JSON-lines review files.
 
-    Uses a fresh working folder per run; counts, then the side file, then the
-    report are saved in order, and the first failing stage stops the run with
-    its error before any report is written. Returns the report read back.
+    Uses a fresh working folder per run (or ``work_folder`` when given, which must
+    be new); counts, then the side file, then the report are saved in order, and
+    the first failing stage stops the run with its error before any report is
+    written. Returns the report read back.
     """
-    work = new_run_folder(spark, "term-selection")
+    work = work_folder or new_run_folder(spark, "term-selection")
     return resume_term_selection(spark, read_review_files(spark, input_path), stopwords_path,
                                  work, report_path, k)
 

@@ -194,3 +194,20 @@ def test_tokens_and_stopword_removal(spark, data_dir, scale):
     root = _root(data_dir, scale)
     assert {(r.line_id, r.token) for r in Q.tokenize_text(spark, root).collect()} == expected_tokens
     assert {(r.line_id, r.token) for r in Q.remove_stopwords(spark, root).collect()} == expected_kept
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_joined_stopword_table_gives_the_same_results(spark, data_dir, scale):
+    from chisel.operators import counting, report, terms
+    from chisel.operators.terms import Stopwords
+    from chisel.plans.pipeline import top_terms_of_documents
+
+    root = _root(data_dir, scale)
+    words = Q.load_stopwords(spark, root)
+    inline, joined = Stopwords.of(words), Stopwords.of(words, max_literal=1)
+    assert inline.literal is not None and joined.literal is None
+    docs = Q.review_docs(spark, root)
+    for grain in (lambda s: counting.count_documents(docs, s),
+                  lambda s: terms.document_term_sets(docs, s),
+                  lambda s: report.report_lines(top_terms_of_documents(docs, s))):
+        assert sorted(map(repr, grain(joined).collect())) == sorted(map(repr, grain(inline).collect()))

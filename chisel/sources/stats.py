@@ -5,7 +5,8 @@
 
 Fields that hold a tab, a quote or a line break are quoted CSV-style (quotes
 doubled), so every label survives the round trip; all other labels are written
-as they are. The file is small (one line per category) and written by one task.
+as they are; an empty label is written as ``""``. The file is small (one line
+per category) and written by one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from chisel.sources.text_files import write_single_text_file
 
+NULL_MARKER = "\u0000"
+
 _CSV = {
     "sep": "\t",
     "quote": '"',
@@ -46,7 +49,10 @@ def write_side_file(stats: DataFrame, path: str) -> None:
 
 def read_side_file(spark: SparkSession, path: str) -> DataFrame:
     """``(category, n_c, n)`` read back from a side file."""
+    # Every field of the file is a value: an empty label is written as "" and must
+    # not read back as null, so the null marker is a lone NUL, which no label is.
     fields = (spark.read.options(**_CSV).option("multiLine", "true")
+              .option("nullValue", NULL_MARKER)
               .schema("tag string, f1 string, f2 string").csv(path))
     n = fields.where(F.col("tag") == "n").agg(F.max(F.col("f1").cast("bigint")).alias("n"))
     return (fields.where(F.col("tag") == "c")

@@ -114,3 +114,29 @@ def test_judged_labellings(spark, data_dir, scale, judgement):
     expected = sorted(brute.top_terms(brute.scores(a, n_c, n)))
     query = Q.top_terms_by_quality if judgement == "quality" else Q.top_terms_by_toxicity
     assert sorted(tuple(r) for r in query(spark, _root(data_dir, scale)).collect()) == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_attach_steps(spark, data_dir, scale):
+    root = _root(data_dir, scale)
+    a, n_c, n = brute.counts(_docs(data_dir, scale).values(), _stop(data_dir, scale))
+    df = Counter()
+    for (term, _), count in a.items():
+        df[term] += count
+    assert {(r.term, r.category): (r.a, r.df) for r in Q.attach_term_frequency(spark, root).collect()} \
+        == {(t, c): (x, df[t]) for (t, c), x in a.items()}
+    assert {(r.term, r.category): (r.a, r.n_c) for r in Q.attach_category_size(spark, root).collect()} \
+        == {(t, c): (x, n_c[c]) for (t, c), x in a.items()}
+    assert {(r.term, r.category): (r.a, r.n) for r in Q.attach_corpus_size(spark, root).collect()} \
+        == {(t, c): (x, n) for (t, c), x in a.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lowercase_and_split(spark, data_dir, scale):
+    root = _root(data_dir, scale)
+    docs = _docs(data_dir, scale)
+    assert {r.line_id: r.text_lower for r in Q.lowercase_text(spark, root).collect()} == \
+        {i: t.lower() for i, (_, t) in docs.items()}
+    assert {(r.line_id, r.pos, r.token) for r in Q.split_tokens(spark, root).collect()} == \
+        {(i, pos, piece) for i, (_, t) in docs.items()
+         for pos, piece in enumerate(brute.pieces(t), 1)}

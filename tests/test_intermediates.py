@@ -140,3 +140,28 @@ def test_lowercase_and_split(spark, data_dir, scale):
     assert {(r.line_id, r.pos, r.token) for r in Q.split_tokens(spark, root).collect()} == \
         {(i, pos, piece) for i, (_, t) in docs.items()
          for pos, piece in enumerate(brute.pieces(t), 1)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_records_and_report_lines_of_records(spark, data_dir, scale):
+    root = _root(data_dir, scale)
+    records = [r for r in _table(data_dir, scale, "review_records") if r["category"]]
+    got = sorted((r.review_id, r.category, r.text) for r in Q.record_documents(spark, root).collect())
+    assert got == sorted((r["review_id"], r["category"], r["review_text"] or "") for r in records)
+    a, n_c, n = brute.counts([(r["category"], r["review_text"] or "") for r in records],
+                             _stop(data_dir, scale))
+    expected = brute.report(brute.top_terms(brute.scores(a, n_c, n)))
+    lines = [r.line for r in Q.report_from_records(spark, root).orderBy("line_no").collect()]
+    assert lines == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_category_and_dictionary_lines(spark, data_dir, scale):
+    root = _root(data_dir, scale)
+    a, n_c, n = brute.counts(_docs(data_dir, scale).values(), _stop(data_dir, scale))
+    top = brute.top_terms(brute.scores(a, n_c, n))
+    report = brute.report(top)
+    categories = sorted({c for c, _, _, _ in top}, key=brute.code_point_key)
+    got = {r.category: r.line for r in Q.category_lines(spark, root).collect()}
+    assert got == dict(zip(categories, report[:-1]))
+    assert Q.dictionary_line(spark, root).first().line == report[-1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.llm import mixing, simhash
+from chisel.llm import decontamination, mixing, repeats, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,3 +21,16 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, root, "documents"), shingle_words=4, radius=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once long repeated passages are cut."""
+    cut = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))

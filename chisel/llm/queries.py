@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.llm import decontamination, mixing, repeats, simhash
+from chisel.llm import decontamination, languages, licenses, mixing, pages, repeats, simhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +34,33 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return decontamination.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def _share(modulus: int) -> Column:
+    """Which of ``modulus`` equal shares a document falls into, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    documents = table(spark, root, "documents")
+    scores = toxicity.toxicity_scores(documents, table(spark, root, "labels"), learn_from=_share(5) != 0)
+    return scores.select("doc_id", (_share(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Main language of every document, learnt from two thirds of the labelled ones."""
+    found = languages.detect_languages(table(spark, root, "documents"), learn_from=_share(3) != 1)
+    return found.select("doc_id", (_share(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return (pages.extract_pages(table(spark, root, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in the documents, with their licence family."""
+    return licenses.license_notices(table(spark, root, "documents"))

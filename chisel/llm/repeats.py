@@ -39,8 +39,8 @@ BLOCK = 1 << 20
 # Bytes of contexts compared in one transform, about.
 TRANSFORM_BYTES = 1 << 21
 
-# Anchors with more different contexts than this are compared string by string.
-LARGE_GROUP = 1000
+# Anchors with more different contexts than fit one transform are compared string by string.
+LARGE_GROUP = TRANSFORM_BYTES // (2 * REPEAT_BYTES)
 
 
 def _anchor_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -123,15 +123,27 @@ def repeated_starts(text: np.ndarray, ends: np.ndarray, length: int) -> np.ndarr
     shorter = np.argsort(before, kind="stable")
     symbols = before[shorter]
     apart = np.r_[True, symbols[1:] != symbols[:-1]] | (symbols == 0)
-    rows = np.flatnonzero(~apart)
-    low, high = shorter[rows - 1], shorter[rows]
+    longer = np.empty_like(shorter)
+    longer[shorter] = np.arange(len(shorter))
+    # Most rows continue neighbouring rows, and are reached exactly when the lower one
+    # of these was reached just before. Only the others need a search in between.
+    gaps = np.r_[0, np.diff(shorter)]
+    wide = np.flatnonzero(~apart & (gaps > 1))
+    low, high = shorter[wide - 1], shorter[wide]
+    fresh = np.flatnonzero(apart)
     for _ in range(1, length):
-        breaks = np.cumsum(apart, dtype=np.int32)
-        reached = breaks[high] > breaks[low]
-        if not reached.any():
+        onward = longer[fresh]
+        onward = onward[~apart[onward] & (gaps[onward] == 1)]
+        if len(wide):
+            breaks = np.cumsum(apart, dtype=np.int32)
+            reached = breaks[high] > breaks[low]
+            onward = np.r_[onward, wide[reached]]
+            wide, low, high = wide[~reached], low[~reached], high[~reached]
+        if not len(onward):
             break
-        apart[rows[reached]] = True
-        rows, low, high = rows[~reached], low[~reached], high[~reached]
+        apart[onward] = True
+        fresh = onward
+    rows = np.flatnonzero(~apart)
     return np.unique(np.r_[order[rows], order[rows - 1]])
 
 
@@ -140,12 +152,16 @@ def _anchored_contexts(documents: DataFrame, length: int) -> DataFrame:
 
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for doc_id, text in zip(part["doc_id"], part["text"]):
+            found: list[tuple] = []
+            for doc_id, text in zip(part["doc_id"].tolist(), part["text"]):
                 data = (text or "").encode()
                 for anchors, starts, sizes in contexts(data, length, ANCHOR_BYTES):
                     whole = [xxhash.xxh3_64_intdigest(data[a:a + n]) for a, n in zip(starts.tolist(), sizes.tolist())]
-                    yield pd.DataFrame({"anchor": anchors, "context": np.array(whole, np.uint64).view(np.int64),
-                                        "doc_id": doc_id, "start": starts, "size": sizes.astype(np.int32)})
+                    found.append((anchors, np.array(whole, np.uint64).view(np.int64),
+                                  np.full(len(starts), doc_id), starts, sizes.astype(np.int32)))
+            if found:
+                yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(
+                    ("anchor", "context", "doc_id", "start", "size"), zip(*found))})
 
     return documents.select("doc_id", "text").mapInPandas(
         find, "anchor long, context long, doc_id long, start long, size int")

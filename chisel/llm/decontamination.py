@@ -101,8 +101,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     needed = wanted.groupBy(F.col("item_id").alias("needed_id")).agg(F.count("*").alias("needed"))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted, needed = F.broadcast(wanted), F.broadcast(needed)
+    # An outer explode: the plain one would compute the windows a second time as a filter.
     windows = _let(template(words(F.col("text"))), lambda t: _windows(t, window))
-    found = (documents.select("doc_id", F.explode(windows).alias("window"))
+    found = (documents.select("doc_id", F.explode_outer(windows).alias("window"))
              .join(wanted, F.col("window") == F.col("wanted"))
              .groupBy("doc_id", "item_id").agg(F.collect_set("window").alias("held")))
     candidates = stored(
@@ -117,7 +118,7 @@ def _consistent(documents: DataFrame, items: DataFrame, candidates: DataFrame, w
     hit = candidates.select(F.col("doc_id").alias("hit_id")).distinct()
     texts = (documents.select("doc_id", "text").join(hit, F.col("doc_id") == F.col("hit_id"), "left_semi"))
     held = (_with_windows(texts, "doc_id", window)
-            .select("doc_id", "words", F.posexplode("windows").alias("at", "window"))
+            .select("doc_id", "words", F.posexplode_outer("windows").alias("at", "window"))
             .select("doc_id", "at", "window", F.slice("words", F.col("at") + 1, window).alias("words")))
     asked = (items.select("item_id", "words", "template", F.posexplode("windows").alias("place", "asked"))
              .select("item_id", "place", "asked", F.slice("words", F.col("place") + 1, window).alias("asked_words"),

@@ -1,21 +1,26 @@
 """Strict JSON parsing of raw text lines, as column expressions.
 
 Spark's JSON reader is lenient on its own: it ignores text after the first value.
-Wrapping a line as ``[<line>,{}]`` and requiring exactly two elements makes any
-trailing text, a second value or a missing value fail the parse, while JSON
-white space around the object stays allowed. Fields are parsed as VARIANT so
+A line is therefore parsed as an array together with an end mark that it cannot
+contain. Trailing text, a second value or a missing value leave the mark out of
+its place, while JSON white space around the object stays allowed. Fields are parsed as VARIANT so
 their JSON type can be checked: a label must be a JSON string, not a number or
 a boolean that a STRING field would silently turn into text.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Parser options: no single quotes; NaN, Infinity and -Infinity are numbers.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# No text written before this process started can hold it.
+END_MARK = f"end-{uuid4().hex}"
+
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -26,9 +31,10 @@ def parse_object(line: Column, fields: list[str]) -> Column:
     followed by other text, a top-level array, ``null`` or a bare scalar.
     A key given twice takes its last value; key names are case-sensitive.
     """
-    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), schema, JSON_OPTIONS)
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in [*fields, END_MARK]) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":1}}]')), schema, JSON_OPTIONS)
+    ended = F.get(parsed, 1)[END_MARK].isNotNull()
+    return F.when((F.size(parsed) == 2) & ended, F.get(parsed, 0))
 
 
 def variant_type(value: Column) -> Column:
@@ -58,23 +64,28 @@ def number_value(value: Column) -> Column:
 def string_or_number_text(value: Column, line: Column, field: str) -> Column:
     """A JSON string's value, or a JSON number's text as written; null otherwise.
 
-    The number text comes from a second parse of the same line as a STRING field,
-    which keeps the digits as the writer gave them (``50`` stays ``50``). The
-    second parse runs only for the rare lines whose field is a number.
+    The number text is taken from the line, so ``1.50`` and ``1e2`` stay as the writer
+    gave them: the last number after the field's name that has the parsed value.
     """
-    as_text = F.from_json(line, f"struct<`{field}`: string>", JSON_OPTIONS)[field]
+    written = F.regexp_extract_all(
+        line, F.lit(rf'"{field}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*|NaN|[+-]?Infinity|[+-]?INF)'), F.lit(1))
+    same = F.filter(written, lambda w: F.replace(w, F.lit("INF"), F.lit("Infinity")).try_cast("double")
+                    == F.variant_get(value, "$", "double"))
+    as_text = F.coalesce(F.try_element_at(same, F.lit(-1)), F.variant_get(value, "$", "string"))
     return (F.when(is_json_string(value), F.variant_get(value, "$", "string"))
             .when(is_json_number(value), as_text))
 
 
 def strict_json_integer(text: Column) -> Column:
     """A JSON integer with optional surrounding JSON white space, as BIGINT; else null."""
-    digits = F.regexp_extract(text, r"^[ \t\r\n]*(-?(?:0|[1-9][0-9]*))[ \t\r\n]*$", 1)
+    digits = F.regexp_extract(text, r"^[ \t\r\n]*(-?(?:0|[1-9][0-9]*))[ \t\r\n]*\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def string_array(text: Column) -> Column:
     """Text that is exactly one JSON array of strings, as ARRAY<STRING>; else null."""
-    value = F.try_parse_json(text)
-    return F.when(variant_type(value) == "ARRAY<STRING>",
-                  F.variant_get(value, "$", "array<string>"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "array<variant>", JSON_OPTIONS)
+    ended = (F.size(parsed) == 2) & (F.variant_get(F.get(parsed, 1), "$", "string") == END_MARK)
+    value = F.when(ended & (variant_type(F.get(parsed, 0)) == "ARRAY<STRING>"),
+                   F.variant_get(F.get(parsed, 0), "$", "array<string>"))
+    return F.when(~F.exists(value, lambda item: item.isNull()), value)

@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A category's pairs are joined to its statistics in this many parts.
+CATEGORY_PARTS = 64
+
 # Exact integer products: a*n and df*(n-df) stay exact up to n of about 1e19.
 _EXACT = "decimal(20,0)"
 
@@ -52,12 +55,19 @@ def attach_term_frequency(term_counts: DataFrame, frequencies: DataFrame) -> Dat
 
 
 def attach_category_size(term_counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Adds ``n_c``; pairs whose category has no size are dropped.
+    """Adds ``n_c``; pairs whose category has no size are dropped."""
+    return _join_by_category(term_counts, sizes.select("category", "n_c"))
+
+
+def _join_by_category(pairs: DataFrame, per_category: DataFrame) -> DataFrame:
+    """Join pairs to one row per category, with each category dealt out by term.
 
-    The size table has one row per category; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    The small side repeats its rows once per part, so a category with most of the
+    vocabulary does not end up in one task when the join has to shuffle.
     """
-    return term_counts.join(sizes.select("category", "n_c"), "category", "inner")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CATEGORY_PARTS - 1)))
+    return (pairs.withColumn("_part", F.pmod(F.hash("term"), F.lit(CATEGORY_PARTS)))
+            .join(per_category.withColumn("_part", parts), ["category", "_part"], "inner").drop("_part"))
 
 
 def attach_corpus_size(term_counts: DataFrame, size: DataFrame) -> DataFrame:
@@ -71,8 +81,7 @@ def scoring_inputs(term_counts: DataFrame, stats: DataFrame) -> DataFrame:
     ``df`` is taken over all of the term's rows before pairs without category
     statistics are dropped.
     """
-    return with_term_totals(term_counts).join(
-        stats.select("category", "n_c", "n"), "category", "inner")
+    return _join_by_category(with_term_totals(term_counts), stats.select("category", "n_c", "n"))
 
 
 def contingency_table(inputs: DataFrame) -> DataFrame:
@@ -85,7 +94,8 @@ def contingency_table(inputs: DataFrame) -> DataFrame:
 
 
 def is_defined(df: Column, n_c: Column, n: Column) -> Column:
-    return (df < n) & (n_c < n)
+    """Whether the score's denominator is positive; merged counts can also cancel to 0."""
+    return (df < n) & (n_c < n) & (df > 0) & (n_c > 0)
 
 
 def chi_square_scores(inputs: DataFrame) -> DataFrame:
@@ -97,5 +107,5 @@ def chi_square_scores(inputs: DataFrame) -> DataFrame:
 
 def undefined_score_pairs(inputs: DataFrame) -> DataFrame:
     """Counted pairs left unscored: the term is in every document or the category is all."""
-    return (inputs.where(~is_defined(F.col("df"), F.col("n_c"), F.col("n")))
+    return (inputs.where((F.col("df") >= F.col("n")) | (F.col("n_c") >= F.col("n")))
             .select("category", "term", "a", "df", "n_c", "n"))

@@ -84,19 +84,20 @@ def document_term_sets(docs: DataFrame, stopwords: Stopwords,
                        key: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per document with its distinct terms sorted by code point.
 
-    Documents without terms keep their row with an empty array. With a joined
-    stopword table the rows are regrouped by ``key``, which must identify a document.
+    Documents without terms keep their row with an empty array, and documents that
+    share a key stay apart.
     """
     if stopwords.literal is not None:
         terms = F.array_sort(T.candidate_terms(F.col("text"), stopwords.literal))
         return docs.select(*key, "category", terms.alias("terms"))
-    exploded = docs.select(*key, "category",
-                           F.explode_outer(T.candidate_terms(F.col("text"), None)).alias("term"))
+    # The row number comes before the explode, so that all terms of a document share it.
+    exploded = docs.withColumn("_row", F.monotonically_increasing_id()).select(
+        "_row", *key, "category", F.explode_outer(T.candidate_terms(F.col("text"), None)).alias("term"))
     flagged = exploded.join(stopwords.table.withColumnRenamed("word", "term")
                             .withColumn("_stop", F.lit(True)), "term", "left")
     kept = F.when(F.col("_stop").isNull(), F.col("term"))
-    return (flagged.groupBy(*key, "category")
-            .agg(F.array_sort(F.collect_set(kept)).alias("terms")))
+    return (flagged.groupBy("_row", *key, "category")
+            .agg(F.array_sort(F.collect_set(kept)).alias("terms")).drop("_row"))
 
 
 def term_rows(docs: DataFrame, stopwords: Stopwords, keep: tuple[str, ...] = (),

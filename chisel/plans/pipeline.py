@@ -27,6 +27,7 @@ from chisel.sources.text_files import (
     is_complete,
     list_children,
     read_single_text_file,
+    withdraw_text_file,
     write_single_text_file,
 )
 from chisel.plans.workspace import new_run_folder
@@ -119,6 +120,10 @@ class RunLayout:
     def stats(self) -> str:
         return f"{self.root}/stats"
 
+    @property
+    def report(self) -> str:
+        return f"{self.root}/report"
+
 
 def _complete_attempt(spark: SparkSession, stage_folder: str) -> str | None:
     done = [name for name in list_children(spark, stage_folder)
@@ -139,11 +144,16 @@ def resume_term_selection(spark: SparkSession, lines: DataFrame | None, stopword
     A stage whose output has a complete attempt is not repeated; otherwise it is
     redone into a new attempt folder, never mixed with partial output of an
     earlier attempt. Once a stage is redone, every later stage is redone too.
-    ``lines`` is only scanned when the counts have to be made.
+    ``lines`` is only scanned when the counts have to be made. The report is kept in
+    the work folder as well; one that an earlier run left at ``report_path`` is
+    withdrawn before the first stage.
     """
     layout = RunLayout(work_folder)
     counts_path = _complete_attempt(spark, layout.counts)
     redo = counts_path is None
+    report_attempt = _complete_attempt(spark, layout.report)
+    if report_attempt is None or redo:
+        withdraw_text_file(spark, report_path)
     if redo:
         if lines is None:
             raise ValueError("the saved counts are incomplete and no input lines were given")
@@ -154,8 +164,10 @@ def resume_term_selection(spark: SparkSession, lines: DataFrame | None, stopword
         redo = True
         stats_path = _new_attempt(layout.stats)
         run_corpus_stats_job(spark, counts_path, stats_path)
-    if redo or not is_complete(spark, report_path):
-        run_scoring_job(spark, counts_path, stats_path, report_path, k)
+    if redo or report_attempt is None:
+        report_attempt = _new_attempt(layout.report)
+        run_scoring_job(spark, counts_path, stats_path, report_attempt, k)
+    write_single_text_file(read_single_text_file(spark, report_attempt), report_path)
     return read_single_text_file(spark, report_path)
 
 
@@ -185,6 +197,7 @@ def term_selection_job(spark: SparkSession, input_path: str, report_path: str,
 def term_selection_single_pass(spark: SparkSession, input_path: str, report_path: str,
                                stopwords_path: str, k: int = TOP_K) -> DataFrame:
     """The same report from one job: no counts or statistics are saved in between."""
+    withdraw_text_file(spark, report_path)
     docs = review_documents(read_review_files(spark, input_path), keep=())
     stopwords = read_stopword_file(spark, stopwords_path)
     write_single_text_file(report_of_documents(docs, stopwords, k), report_path)

@@ -82,9 +82,21 @@ def write_single_text_file(lines: DataFrame, path: str, order: str = "line_no",
      .write.mode("overwrite").option("lineSep", "\n").text(path))
 
 
+def withdraw_text_file(spark: SparkSession, path: str) -> None:
+    """Replace the file at ``path`` by an empty one without a ``_SUCCESS`` marker."""
+    (spark.createDataFrame([], "line string").write.mode("overwrite")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path))
+
+
 def read_single_text_file(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` of a text file written by :func:`write_single_text_file`."""
-    return read_numbered_lines(spark, path).select("line_no", F.col("value").alias("line"))
+    """``(line_no, line)`` of a text file written by :func:`write_single_text_file`.
+
+    Only a line feed ends a line, so a carriage return in a label survives.
+    """
+    whole = spark.read.text(path, wholetext=True).where("value <> ''")
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    return (whole.select(F.posexplode(lines).alias("at", "line"))
+            .select((F.col("at") + 1).cast("bigint").alias("line_no"), "line"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -201,7 +201,8 @@ def _spans_by_string(compared: DataFrame, length: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Byte spans ``(doc_id, start, end)`` covering all repeated strings; spans may overlap."""
     found = stored(_anchored_contexts(documents, length), "contexts")
-    again = found.groupBy(F.col("anchor").alias("again")).count().where("count > 1")
+    # Stored, so that the join reads plain tables on both sides and a very common anchor is split.
+    again = stored(found.groupBy(F.col("anchor").alias("again")).count().where("count > 1"), "repeated-anchors")
     shared = stored(found.join(again, F.col("anchor") == F.col("again"), "left_semi"), "shared-contexts")
     distinct = stored(shared.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "size")).alias("sample")), "distinct-contexts")

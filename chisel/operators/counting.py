@@ -50,27 +50,31 @@ def term_document_frequency(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("df")))
 
 
-def count_documents(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
+def count_documents(docs: DataFrame, stopwords: Stopwords, example: str | None = None) -> DataFrame:
     """All counts from one pass, as tagged records ``(kind, term, category, docs)``.
 
-    The ``n`` record is present only when there is at least one document.
+    The ``n`` record is present only when there is at least one document. With
+    ``example``, the name of a key column, records also carry as ``example`` the lowest
+    key among the documents they count.
     """
+    keep = () if example is None else (example,)
+    lowest = [F.min(key).alias("example") for key in keep]
     # The kind is read from an aggregate output, not from the grouping key: a filter
     # on a grouping key would be pushed below the aggregation and split it into one
     # tokenizing scan per kind, while this way every kind shares one aggregation.
-    grouped = (term_rows(docs, stopwords, with_document_marker=True)
+    grouped = (term_rows(docs, stopwords, keep, with_document_marker=True)
                .groupBy("term", "category")
                .agg(F.count(F.lit(1)).cast("bigint").alias("docs"),
-                    F.max(F.col("term").isNull()).alias("_marker")))
+                    F.max(F.col("term").isNull()).alias("_marker"), *lowest))
     pairs = grouped.select(
         F.when(F.col("_marker"), F.lit("c")).otherwise(F.lit("t")).alias("kind"),
-        "term", "category", "docs")
+        "term", "category", "docs", *["example" for _ in keep])
     total = (pairs.where(F.col("kind") == "c")
              .agg(F.sum("docs").cast("bigint").alias("docs"))
              .where(F.col("docs") > 0)
              .select(F.lit("n").alias("kind"), F.lit(None).cast("string").alias("term"),
                      F.lit(None).cast("string").alias("category"), "docs"))
-    return pairs.unionByName(total)
+    return pairs.unionByName(total, allowMissingColumns=True)
 
 
 def merge_counts(*tables: DataFrame) -> DataFrame:
@@ -87,14 +91,24 @@ def term_counts(counts: DataFrame) -> DataFrame:
                                                      F.col("docs").alias("a"))
 
 
+def term_totals(counts: DataFrame) -> DataFrame:
+    """``(term, df)`` from the ``t`` records of a count table."""
+    return (term_counts(counts).groupBy("term")
+            .agg(F.sum("a").cast("bigint").alias("df")))
+
+
+def corpus_total(counts: DataFrame) -> DataFrame:
+    """One row ``n``, the sum of the ``n`` records of a count table; 0 without any."""
+    return counts.where(F.col("kind") == "n").agg(
+        F.coalesce(F.sum("docs"), F.lit(0)).cast("bigint").alias("n"))
+
+
 def corpus_stats(counts: DataFrame) -> DataFrame:
     """``(category, n_c, n)`` from the ``c`` and ``n`` records of a count table.
 
-    Records with the same key are added. ``n`` is the sum of the ``n`` records,
-    attached to every category row as a scalar subquery (one value, computed once).
+    Records with the same key are added. ``n`` is attached to every category row as
+    a scalar subquery (one value, computed once).
     """
-    n = counts.where(F.col("kind") == "n").agg(
-        F.coalesce(F.sum("docs"), F.lit(0)).cast("bigint").alias("n"))
     return (counts.where(F.col("kind") == "c")
             .groupBy("category").agg(F.sum("docs").cast("bigint").alias("n_c"))
-            .select("category", "n_c", n.scalar().alias("n")))
+            .select("category", "n_c", corpus_total(counts).scalar().alias("n")))

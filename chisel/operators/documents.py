@@ -82,6 +82,34 @@ def rejected_review_lines(lines: DataFrame, value: str = "value",
             .where(F.col("reason").isNotNull()))
 
 
+def audit_files(lines: DataFrame) -> DataFrame:
+    """Per landing file: its lines, documents, rejected lines by reason, and repeats.
+
+    Takes ``(line_id, file, arrived_at, value)``. A document is repeated when an earlier
+    line, of any file, has the same value; earlier is by arrival, then by ``line_id``.
+    Repeats are what is left of a file's documents once those that came first are taken
+    off, so copies are combined before the shuffle, however many there are.
+    """
+    record = F.col("_r")
+    document = record.isNotNull() & has_label(J.string_value(record[LABEL_FIELD]))
+    number = {"lines": F.lit(True), "documents": F.col("document"), "unparsable": ~F.col("parsed"),
+              "unlabelled": F.col("parsed") & ~F.col("document")}
+    rows = (parse_once(lines, "value", [LABEL_FIELD], ("line_id", "file", "arrived_at"))
+            .select("line_id", "file", "arrived_at", record.isNotNull().alias("parsed"),
+                    document.alias("document"), F.when(document, F.sha2("_line", 256)).alias("digest")))
+    per_value = rows.groupBy("file", "digest").agg(
+        *[F.count_if(test).alias(name) for name, test in number.items()],
+        F.min(F.struct("arrived_at", "line_id")).alias("first"))
+    # An aggregate is tested, not the key: both uses then share one scan and shuffle.
+    first = (per_value.where("documents > 0").groupBy("digest")
+             .agg(F.min(F.struct("first", "file")).alias("origin"))
+             .select(F.col("origin.file").alias("file"), *[F.lit(0).cast("long").alias(name) for name in number],
+                     F.lit(1).cast("long").alias("new")))
+    return (per_value.select("file", *number, F.lit(0).cast("long").alias("new")).unionByName(first)
+            .groupBy("file").agg(*[F.sum(name).alias(name) for name in number], F.sum("new").alias("new"))
+            .select("file", *number, (F.col("documents") - F.col("new")).alias("repeated")))
+
+
 def table_documents(table: DataFrame, label: str, text: str,
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents from a typed table: label column as is, null text as ''.

@@ -65,3 +65,28 @@ def top_terms(scores: DataFrame, k: int = TOP_K) -> DataFrame:
                            F.row_number().over(_ranking()).alias("rank"))
     return (ranked.where(F.col("rank") <= F.lit(k))
             .select("category", F.col("rank").cast("bigint").alias("rank"), "term", "chi2"))
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(category, term, old_rank, new_rank)`` of every term in either of two top-term lists.
+
+    A rank is null where its list lacks the term.
+    """
+    before = old.select("category", "term", F.col("rank").alias("old_rank"))
+    after = new.select("category", "term", F.col("rank").alias("new_rank"))
+    return before.join(after, ["category", "term"], "full_outer")
+
+
+def explain_terms(top: DataFrame, inputs: DataFrame) -> DataFrame:
+    """How common each top term is inside and outside its category.
+
+    ``inputs`` holds ``a, df, n_c, n`` and an ``example`` document of every pair. A high
+    score alone does not say whether a term is frequent or unusually rare in the
+    category: ``over`` does, from the exact counts.
+    """
+    a, rest, n_c, others = (c.cast("decimal(19,0)") for c in (
+        F.col("a"), F.col("df") - F.col("a"), F.col("n_c"), F.col("n") - F.col("n_c")))
+    return (top.select("category", "rank", "term").join(inputs, ["category", "term"])
+            .select("category", "rank", "term", (F.col("a") / F.col("n_c")).alias("share_in"),
+                    ((F.col("df") - F.col("a")) / (F.col("n") - F.col("n_c"))).alias("share_out"),
+                    (a * others > rest * n_c).alias("over"), "example"))

@@ -113,6 +113,11 @@ def rejected_review_lines(spark, root) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def review_file_audit(spark, root) -> DataFrame:
+    """Skipped and repeated lines of every review file, to notice a faulty delivery."""
+    return documents.audit_files(review_lines(spark, root))
+
+
 def run_summary(spark, root) -> DataFrame:
     return counting.run_summary(review_docs(spark, root))
 
@@ -172,18 +177,19 @@ def term_totals_per_row(spark, root) -> DataFrame:
 
 
 def attach_term_frequency(spark, root) -> DataFrame:
-    return scoring.attach_term_frequency(term_category_counts(spark, root),
-                                         term_document_frequency(spark, root))
+    counts = review_counts(spark, root)
+    return scoring.attach_term_frequency(counting.term_counts(counts), counting.term_totals(counts))
 
 
 def attach_category_size(spark, root) -> DataFrame:
-    return scoring.attach_category_size(term_category_counts(spark, root),
-                                        category_sizes(spark, root)) \
+    counts = review_counts(spark, root)
+    return scoring.attach_category_size(counting.term_counts(counts), counting.corpus_stats(counts)) \
         .select("term", "category", "a", "n_c")
 
 
 def attach_corpus_size(spark, root) -> DataFrame:
-    return scoring.attach_corpus_size(term_category_counts(spark, root), corpus_size(spark, root))
+    counts = review_counts(spark, root)
+    return scoring.attach_corpus_size(counting.term_counts(counts), counting.corpus_total(counts))
 
 
 def contingency_table(spark, root) -> DataFrame:
@@ -229,6 +235,14 @@ def report_lines(spark, root) -> DataFrame:
     return report.report_lines(review_top_terms(spark, root))
 
 
+def explain_report(spark, root) -> DataFrame:
+    """Whether a category uses each reported term more than the rest, with a review to read."""
+    counts = counting.count_documents(review_docs(spark, root), stopwords(spark, root), example="line_id")
+    pairs = counts.where("kind = 't'").select("term", "category", F.col("docs").alias("a"), "example")
+    inputs = scoring.scoring_inputs(pairs, counting.corpus_stats(counts))
+    return selection.explain_terms(selection.top_terms(scoring.chi_square_scores(inputs), K), inputs)
+
+
 def write_report_file(spark, root) -> DataFrame:
     """The report written as one ordered text file, then read back."""
     path = new_run_folder(spark, "report") + "/report.txt"
@@ -248,9 +262,9 @@ def counts_round_trip(spark, root) -> DataFrame:
 
 def corpus_stats_round_trip(spark, root) -> DataFrame:
     """Corpus and category sizes written as the side file and read back."""
-    docs = review_docs(spark, root)
-    sizes = counting.category_sizes(docs)
-    stats = sizes.select("category", "n_c", counting.corpus_size(docs).scalar().alias("n"))
+    sizes = counting.category_sizes(review_docs(spark, root))
+    total = sizes.agg(F.sum("n_c").cast("bigint").alias("n"))
+    stats = sizes.select("category", "n_c", total.scalar().alias("n"))
     path = new_run_folder(spark, "stats") + "/stats"
     side.write_side_file(stats, path)
     return side.read_side_file(spark, path)
@@ -331,6 +345,14 @@ def incremental_term_selection(spark, root) -> DataFrame:
                                                f"{work}/counts", f"{work}/report.txt")
 
 
+def report_changes(spark, root) -> DataFrame:
+    """Terms that entered, left or moved once the review lines join the earlier runs."""
+    earlier = earlier_counts(spark, root)
+    both = counting.merge_counts(earlier, review_counts(spark, root))
+    old, new = (selection.top_terms(pipeline.scores_from_counts(c), K) for c in (earlier, both))
+    return selection.list_changes(old, new)
+
+
 # ------------------------------------------------------------ other labellings
 
 

@@ -181,19 +181,19 @@ def test_top_terms_of_summaries(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_tokens_and_stopword_removal(spark, data_dir, scale):
     stop = _stopwords(data_dir, scale)
-    expected_tokens, expected_kept = set(), set()
+    expected_tokens, expected_kept = [], []
     for line_id, value, _ in _parsed_lines(data_dir, scale):
         parsed = brute.parse_line(value)
         if parsed is None or not parsed[0]:
             continue
-        for token in brute.pieces(parsed[1] or ""):
-            if len(token) >= 2:
-                expected_tokens.add((line_id, token))
-                if token not in stop:
-                    expected_kept.add((line_id, token))
+        for pos, token in enumerate(brute.tokens(parsed[1] or ""), start=1):
+            expected_tokens.append((line_id, pos, token))
+            if token not in stop:
+                expected_kept.append((line_id, pos, token))
     root = _root(data_dir, scale)
-    assert {(r.line_id, r.token) for r in Q.tokenize_text(spark, root).collect()} == expected_tokens
-    assert {(r.line_id, r.token) for r in Q.remove_stopwords(spark, root).collect()} == expected_kept
+    for query, expected in ((Q.tokenize_text, expected_tokens), (Q.remove_stopwords, expected_kept)):
+        got = query(spark, root).select("line_id", "pos", "token").collect()
+        assert sorted(map(tuple, got)) == sorted(expected)
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -25,9 +25,13 @@ INPUTS = 4
 TRIGRAMS = 4096
 
 # The network is fitted to at most this many labelled documents of each class.
-TRAINING_DOCUMENTS = 700
+TRAINING_DOCUMENTS = 1400
 TRAINING_WINDOWS = 4000
 PASSES = 5
+STEP_SIZE = 0.02
+
+# One of so many documents of each class is kept back to scale the scores.
+KEPT_BACK = 4
 
 # Words scored together, which bounds a task's memory.
 BLOCK_WORDS = 400_000
@@ -213,8 +217,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
     """Fit a network to whole texts labelled 0 or 1.
 
     A toxic text has harmless windows as well, so after the first pass only its
-    currently highest windows are taught as toxic. Finally the highest window's log-odds
-    are scaled to the texts' labels.
+    currently highest windows are taught as toxic. A harmless text's highest window is
+    the one that could reject it, so these are taught before its others.
     """
     rng = np.random.default_rng(seed)
     tokens = [_words(t) for t in texts]
@@ -231,7 +235,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
     windows, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(w) for w in parts])
     truth = toxic[owner].astype(np.float32)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.p.items()}
-    turn, chosen = 0, np.arange(len(windows))
+    turn, chosen, hardest = 0, np.arange(len(windows)), np.empty(0, int)
     for step in range(PASSES):
         if step >= 1:
             inputs = model.inputs(coded_all)
@@ -240,10 +244,14 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
             highest = np.full(len(texts), -np.inf)
             np.maximum.at(highest, owner, odds)
             chosen = np.flatnonzero((truth == 0) | (odds >= np.minimum(highest[owner], 0)))
+            falling = np.argsort(-odds, kind="stable")
+            hardest = falling[np.unique(owner[falling], return_index=True)[1]]
         bad, good = (rng.permutation(chosen[truth[chosen] == k]) for k in (1, 0))
+        good = np.r_[rng.permutation(hardest[truth[hardest] == 0]), good]
         half = min(TRAINING_WINDOWS // 2, max(len(bad), len(good)))
         picked = rng.permutation(np.r_[np.resize(bad, half if len(bad) else 0), np.resize(good, half if len(good) else 0)])
         for start in range(0, len(picked), 128):
+            rate = STEP_SIZE * (1 - (step + start / len(picked)) / PASSES)
             batch = picked[start:start + 128]
             used, places = np.unique(windows[batch], return_inverse=True)
             places = places.reshape(len(batch), -1)
@@ -258,7 +266,15 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
                 first, second = moments[k]
                 first += 0.1 * (g - first)
                 second += 0.01 * (g * g - second)
-                model.p[k] -= 0.02 * (first / (1 - 0.9 ** turn)) / (np.sqrt(second / (1 - 0.99 ** turn)) + 1e-6)
+                model.p[k] -= rate * (first / (1 - 0.9 ** turn)) / (np.sqrt(second / (1 - 0.99 ** turn)) + 1e-6)
+    return model
+
+
+def calibrate(model: Network, texts: list[str], toxic: np.ndarray) -> None:
+    """Scale the log-odds of highest windows to the labels of texts that the network did not learn from.
+
+    Without texts the scale stays as it is.
+    """
     peaks = np.clip(model.peaks(texts), -20, 20)
     slope, shift = 1.0, 0.0
     for _ in range(50):
@@ -270,6 +286,16 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
         move = np.linalg.solve(second, first)
         slope, shift = slope - np.clip(move[0], -1, 1), shift - np.clip(move[1], -1, 1)
     model.scale = (float(max(slope, 1e-3)), float(shift))
+
+
+def fitted_network(texts: list[str], toxic: np.ndarray) -> Network:
+    """A network trained on most of the texts and calibrated on the others."""
+    place = np.empty(len(texts), int)
+    for label in (0, 1):
+        place[toxic == label] = np.arange((toxic == label).sum())
+    kept_back = place % KEPT_BACK == KEPT_BACK - 1
+    model = train([t for t, back in zip(texts, kept_back) if not back], toxic[~kept_back])
+    calibrate(model, [t for t, back in zip(texts, kept_back) if back], toxic[kept_back])
     return model
 
 
@@ -297,7 +323,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn_from: Column
     texts, toxic = training_sample(documents, usable)
     if len(set(toxic)) < 2:
         return documents.select("doc_id", F.lit(0.0).alias("score"))
-    model = documents.sparkSession.sparkContext.broadcast(train(texts, toxic))
+    model = documents.sparkSession.sparkContext.broadcast(fitted_network(texts, toxic))
 
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -308,7 +334,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn_from: Column
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, **settings) -> DataFrame:
-    """The documents that score below ``threshold``, columns unchanged."""
+    """The documents that score below ``threshold``, columns unchanged; those without a ``doc_id`` stay."""
     toxic = (toxicity_scores(documents, labels, **settings).where(F.col("score") >= threshold)
              .select(F.col("doc_id").alias("toxic_id")).distinct())
-    return documents.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    return documents.join(toxic, documents.doc_id == toxic.toxic_id, "left_anti")

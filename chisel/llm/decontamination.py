@@ -143,6 +143,6 @@ def _consistent(documents: DataFrame, items: DataFrame, candidates: DataFrame, w
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
+    """The documents that hold no benchmark item, unchanged; those without a ``doc_id`` stay."""
     hit = contaminated(documents, benchmark, **settings).select(F.col("doc_id").alias("hit_id")).distinct()
-    return documents.join(hit, F.col("doc_id") == F.col("hit_id"), "left_anti")
+    return documents.join(hit, documents.doc_id == hit.hit_id, "left_anti")

@@ -81,8 +81,12 @@ def detect_languages(documents: DataFrame, learn_from: Column | None = None) ->
     known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     if learn_from is not None:
         known = known.where(learn_from)
+    # About twice as many as needed are drawn by hash, so that few rows of a common language are ranked.
+    amounts = known.groupBy(F.col("lang").alias("known_lang")).agg(F.count("*").alias("amount"))
+    drawn = (known.select("doc_id", "lang").join(F.broadcast(amounts), F.col("lang") == F.col("known_lang"))
+             .where(F.pmod(F.xxhash64("doc_id"), "amount") < 2 * TRAINING_DOCUMENTS))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(first))
+    chosen = (drawn.withColumn("place", F.row_number().over(first))
               .where(F.col("place") <= TRAINING_DOCUMENTS).select(F.col("doc_id").alias("chosen_id")))
     counts: dict[str, np.ndarray] = {}
     for row in (known.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"), "left_semi")

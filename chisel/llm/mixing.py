@@ -164,6 +164,5 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
                  .groupBy(F.col("doc_id").alias("mixed_id"))
                  .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("copies")))
     kept = [c for c in documents.columns if c != "copy"]
-    return (documents.join(decisions, _same(F.col("doc_id"), F.col("mixed_id")))
-            .where("copies > 0")
-            .select(*kept, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    return (documents.join(decisions.where("copies > 0"), _same(documents.doc_id, decisions.mixed_id))
+            .select(*[documents[c] for c in kept], F.explode(F.sequence(F.lit(1), decisions.copies)).alias("copy")))

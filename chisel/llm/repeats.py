@@ -253,11 +253,13 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     of ``documents`` with ``kept`` (the remaining UTF-8 bytes, which may start or end
     inside a character) and ``spans`` (the removed runs). Null and short texts lose
     nothing; rows that share a ``doc_id`` must be copies of one row, and count as repeats
-    of each other.
+    of each other. Rows without a ``doc_id`` stay whole and repeat nothing.
     """
-    spans = (repeated_spans(documents, length).groupBy(F.col("doc_id").alias("span_id"))
+    named = documents.select("doc_id", "text").where("doc_id is not null")
+    spans = (repeated_spans(named, length).groupBy(F.col("doc_id").alias("span_id"))
              .agg(F.collect_set(F.struct("start", "end")).alias("found")))
     cut = F.pandas_udf(_cut, "kept binary, spans array<struct<start: long, end: long>>")
-    own = [F.col(c) for c in documents.columns if c not in ("kept", "spans")]
-    return (documents.join(spans, F.col("doc_id") == F.col("span_id"), "left")
-            .select(*own, cut("text", "found").alias("cut")).select(*own, "cut.*"))
+    own = [documents[c] for c in documents.columns if c not in ("kept", "spans")]
+    cuts = documents.join(spans, documents.doc_id == spans.span_id, "left").select(
+        F.struct(*own).alias("own"), cut(documents.text, spans.found).alias("cut"))
+    return cuts.select("own.*", "cut.*")

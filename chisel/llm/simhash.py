@@ -199,10 +199,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     ``radius`` differing bits. Null, empty and blank texts have fingerprint 0 and link
     like any other; texts shorter than a shingle hash as a whole; equal texts are
     always together; other columns are ignored; an empty table gives an empty result.
+    Rows without a ``doc_id`` belong to the component of equal fingerprints, if any.
     """
     found = stored(with_fingerprints(documents, shingle_words), "fingerprints")
     prints = stored(found.groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    components = connected_components(fingerprint_links(prints, radius))
+    components = connected_components(fingerprint_links(prints.where("id is not null"), radius))
     named = (prints.join(components, F.col("id") == F.col("node"), "left")
              .select(F.col("bits").alias("known_bits"), F.coalesce("component", "id").alias("component_id")))
     return found.join(named, F.col("bits") == F.col("known_bits")).select("doc_id", "bits", "component_id")
@@ -212,8 +213,9 @@ def without_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """Keep one document of each component, the one with the smallest ``doc_id``, columns unchanged.
 
     Rows that repeat a kept ``doc_id`` are repeats of one document and are kept once.
+    Rows without a ``doc_id`` all stay.
     """
     kept = (near_duplicates(documents, **settings).where("doc_id = component_id")
             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    return (documents.join(kept, documents.doc_id == kept.kept_id, "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(documents.where(documents.doc_id.isNull())))

@@ -138,7 +138,7 @@ def test_toxicity_learns_its_words():
     texts = [_sentence(rng, 80) for _ in range(300)]
     toxic = np.array([i % 3 == 0 for i in range(300)], float)
     texts = [t.replace(" ", " jerkface ", 3) if y else t for t, y in zip(texts, toxic)]
-    model = toxicity.train(texts[:200], toxic[:200])
+    model = toxicity.fitted_network(texts[:200], toxic[:200])
     assert ((model.scores(texts[200:]) >= 0.5) == toxic[200:]).mean() > 0.95
     assert model.scores(["", None]).tolist() == [0.0, 0.0]
 
@@ -204,3 +204,30 @@ def test_empty_tables(spark):
                    repeats.remove_repeats(none), toxicity.without_toxic(none, labels), languages.detect_languages(none),
                    decontamination.without_contamination(none, bench), licenses.license_notices(none)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_clashing_columns_and_missing_ids(spark, empty):
+    """Filters keep rows without an id and columns named like those they work with."""
+    shared = " ".join(f"w{i}" for i in range(120))
+    rows = [(None, shared, "en", "a", 5), (2**60 + 1, shared, "en", None, 5), (2**60 + 3, shared + " end", "en", "a", 5),
+            (5, "one two", None, "a", 7), (6, None, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for name in ("toxic_id", "kept_id", "hit_id", "span_id", "found", "cut", "own", "copies", "mixed_id", "bits"):
+        docs = docs.withColumn(name, F.lit(name))
+    docs = docs.limit(0) if empty else docs
+    labels = spark.createDataFrame([(5, 0, 1), (6, 0, None), (None, 0, 1)], "doc_id long, quality int, toxic int")
+    bench = spark.createDataFrame([(1, "w1 w2 w3 w4 w5 w6 w7 w8"), (None, None)], "item_id long, text string")
+
+    def ids(table):
+        assert set(docs.columns) <= set(table.columns)
+        return sorted(r["doc_id"] or 0 for r in table.collect())
+
+    everything = [] if empty else [0, 5, 6, 2**60 + 1, 2**60 + 3]
+    assert ids(toxicity.without_toxic(docs, labels)) == everything
+    assert ids(simhash.without_near_duplicates(docs)) == [i for i in everything if i != 2**60 + 3]
+    assert ids(decontamination.without_contamination(docs, bench)) == [i for i in everything if i < 2**60]
+    cut = repeats.remove_repeats(docs)
+    assert ids(cut) == everything
+    assert ids(cut.where("size(spans) > 0")) == [i for i in everything if i >= 2**60]
+    assert set(ids(mixing.mixed_documents(docs))) <= set(everything)

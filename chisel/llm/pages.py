@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Share of a page's readable text that its main container holds.
 MAIN_SHARE = 0.7
 
+# The pages of a host are dealt out in so many parts when they get its winning path.
+HOST_PARTS = 32
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -139,7 +142,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
              .groupBy("host", "v.path").agg(F.count("*").alias("votes")))
     most = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     winners = (votes.withColumn("place", F.row_number().over(most)).where("place = 1")
-               .select(F.col("host").alias("voted_host"), F.col("path").alias("voted")))
-    return (pages.select("page_id", "url", "html", host.alias("host"))
-            .join(winners, F.col("host") == F.col("voted_host"), "left")
+               .select(F.col("host").alias("voted_host"), F.col("path").alias("voted"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))).alias("voted_part")))
+    return (pages.select("page_id", "url", "html", host.alias("host"),
+                         F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).alias("part"))
+            .join(winners, (F.col("host") == F.col("voted_host")) & (F.col("part") == F.col("voted_part")), "left")
             .select("page_id", "url", extract("html", "voted").alias("text")))

@@ -2,7 +2,9 @@
 
 A question can be copied under new parameters: "Tom has 3 apples" becomes "Ann has 5
 apples". Texts are therefore reduced to templates, in which every number, name and unit
-is a typed placeholder, and five-word windows of the templates are joined by hash. A
+is a typed placeholder, and five-word windows of the templates are joined by hash. Only
+capitals tell names, so a copy in other case has other names. A second form of each
+window therefore spells them out, and a window is held if either form matches. A
 document that holds enough of an item's windows is then aligned with the item: where
 the templates agree, each value of the item must stand for one and the same value of
 the document throughout.
@@ -20,7 +22,7 @@ from chisel.llm.storage import stored
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 
-# Windows of benchmarks up to this many are sent to every executor (16 bytes each).
+# Windows of benchmarks up to this many are sent to every executor (24 bytes each).
 BROADCAST_WINDOWS = 1_000_000
 
 NUMBER = "<number>"
@@ -44,19 +46,26 @@ INSIDE_SENTENCE = r"(?<=[^.!?:\s]\s)"
 def words(text: Column) -> Column:
     """The words of a text in order; names keep their capital, other words are lower-cased.
 
-    A name is a capitalised word inside a sentence. Null gives an empty array.
+    A name is a capitalised word inside a sentence. ß is written ss, as capitals write it.
+    Null gives an empty array.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), INSIDE_SENTENCE + r"(?=\p{Lu})", "\x01")
+    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("ß"), F.lit("ss"))
+    marked = F.regexp_replace(plain, INSIDE_SENTENCE + r"(?=\p{Lu})", "\x01")
     return F.regexp_extract_all(marked, F.lit("\x01?" + WORD_PATTERN), F.lit(0))
 
 
+def _folded(word: Column) -> Column:
+    """One of :func:`words` in lower case, without the mark of a name."""
+    return F.lower(F.replace(word, F.lit("\x01"), F.lit("")))
+
+
 def template_word(word: Column, previous: Column | None = None) -> Column:
     """The template's word for one of :func:`words`."""
     number = word.rlike(r"^\x01?\p{N}")
     plain = F.when(number, F.lit(NUMBER)).when(word.startswith("\x01"), F.lit(NAME)).otherwise(F.lower(word))
     if previous is None:
         return plain
-    unit = previous.rlike(r"^\x01?\p{N}") & F.lower(word).isin(UNIT_WORDS.split())
+    unit = previous.rlike(r"^\x01?\p{N}") & _folded(word).isin(UNIT_WORDS.split())
     return F.when(unit, F.lit(UNIT)).otherwise(plain)
 
 
@@ -71,6 +80,11 @@ def template(words_of_text: Column) -> Column:
         w, F.slice(F.concat(F.array(F.lit("")), w), 1, F.size(w)), template_word))
 
 
+def _spelled(template: Column, words_of_text: Column) -> Column:
+    """A template with its names spelled out."""
+    return F.zip_with(template, words_of_text, lambda t, w: F.when(t == NAME, _folded(w)).otherwise(t))
+
+
 def _windows(template: Column, size: int) -> Column:
     """Hash of each window of ``size`` template words; none if there are fewer words."""
     starts = F.when(F.size(template) >= size, F.sequence(F.lit(1), F.size(template) - size + 1)).otherwise(
@@ -80,10 +94,16 @@ def _windows(template: Column, size: int) -> Column:
 
 def _with_windows(table: DataFrame, key: str, size: int) -> DataFrame:
     cut = _let(words(F.col("text")), lambda w: _let(template(w), lambda t: F.struct(
-        w.alias("words"), t.alias("template"), _windows(t, size).alias("windows"))))
+        w.alias("words"), t.alias("template"), _windows(t, size).alias("windows"),
+        _let(_spelled(t, w), lambda s: _windows(s, size)).alias("spelled"))))
     return table.select(key, cut.alias("cut")).select(key, "cut.*")
 
 
+def _forms(window: str) -> Column:
+    """Both hashes of a window zipped from ``windows`` and ``spelled``, once if they are equal."""
+    return F.array_distinct(F.array(F.col(window)["windows"], F.col(window)["spelled"]))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                  min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item it contains, exactly or re-parameterised.
@@ -96,16 +116,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     left out.
     """
     items = stored(_with_windows(benchmark.select("item_id", "text"), "item_id", window)
-                   .where(F.size("windows") > 0).dropDuplicates(["item_id", "windows"]), "benchmark-windows")
-    wanted = items.select("item_id", F.explode(F.array_distinct("windows")).alias("wanted"))
-    needed = wanted.groupBy(F.col("item_id").alias("needed_id")).agg(F.count("*").alias("needed"))
+                   .where(F.size("windows") > 0).dropDuplicates(["item_id", "windows", "spelled"]), "benchmark-windows")
+    wanted = (items.select("item_id", F.explode(F.arrays_zip("windows", "spelled")).alias("both"))
+              .select("item_id", F.col("both.windows").alias("asked"), F.explode(_forms("both")).alias("wanted")).distinct())
+    needed = wanted.groupBy(F.col("item_id").alias("needed_id")).agg(F.countDistinct("asked").alias("needed"))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted, needed = F.broadcast(wanted), F.broadcast(needed)
     # An outer explode: the plain one would compute the windows a second time as a filter.
-    windows = _let(template(words(F.col("text"))), lambda t: _windows(t, window))
+    windows = _let(words(F.col("text")), lambda w: _let(template(w), lambda t: F.array_union(
+        _windows(t, window), _let(_spelled(t, w), lambda s: _windows(s, window)))))
     found = (documents.select("doc_id", F.explode_outer(windows).alias("window"))
              .join(wanted, F.col("window") == F.col("wanted"))
-             .groupBy("doc_id", "item_id").agg(F.collect_set("window").alias("held")))
+             .groupBy("doc_id", "item_id").agg(F.collect_set("asked").alias("held")))
     candidates = stored(
         found.join(needed, F.col("item_id") == F.col("needed_id"))
         .withColumn("share", F.size("held") / F.col("needed")).where(F.col("share") >= min_share)
@@ -118,10 +140,11 @@ def _consistent(documents: DataFrame, items: DataFrame, candidates: DataFrame, w
     hit = candidates.select(F.col("doc_id").alias("hit_id")).distinct()
     texts = (documents.select("doc_id", "text").join(hit, F.col("doc_id") == F.col("hit_id"), "left_semi"))
     held = (_with_windows(texts, "doc_id", window)
-            .select("doc_id", "words", F.posexplode_outer("windows").alias("at", "window"))
-            .select("doc_id", "at", "window", F.slice("words", F.col("at") + 1, window).alias("words")))
-    asked = (items.select("item_id", "words", "template", F.posexplode("windows").alias("place", "asked"))
-             .select("item_id", "place", "asked", F.slice("words", F.col("place") + 1, window).alias("asked_words"),
+            .select("doc_id", "words", F.posexplode_outer(F.arrays_zip("windows", "spelled")).alias("at", "both"))
+            .select("doc_id", "at", F.explode(_forms("both")).alias("window"), F.slice("words", F.col("at") + 1, window).alias("words")))
+    asked = (items.select("item_id", "words", "template", F.posexplode(F.arrays_zip("windows", "spelled")).alias("place", "both"))
+             .select("item_id", "place", F.explode(_forms("both")).alias("asked"),
+                     F.slice("words", F.col("place") + 1, window).alias("asked_words"),
                      F.slice("template", F.col("place") + 1, window).alias("asked_template")))
     pairs = F.filter(F.arrays_zip("asked_template", "asked_words", "words"),
                      lambda w: w["asked_template"].isin(NUMBER, NAME, UNIT))
@@ -129,8 +152,8 @@ def _consistent(documents: DataFrame, items: DataFrame, candidates: DataFrame, w
                .join(held.withColumnRenamed("doc_id", "held_id"),
                      (F.col("doc_id") == F.col("held_id")) & (F.col("asked") == F.col("window")))
                .select("doc_id", "item_id", "share", (F.col("at") - F.col("place")).alias("offset"), "place",
-                       F.transform(pairs, lambda w: F.struct(w["asked_words"].alias("old"), w["words"].alias("new")))
-                       .alias("values")))
+                       F.transform(pairs, lambda w: F.struct(
+                           _folded(w["asked_words"]).alias("old"), _folded(w["words"]).alias("new"))).alias("values")))
     # The windows of one copy of the item all lie at the same offset.
     copies = (aligned.groupBy("doc_id", "item_id", "share", "offset")
               .agg(F.countDistinct("place").alias("windows"),

@@ -133,6 +133,14 @@ def test_contamination_needs_consistent_values(spark):
     assert sorted((r["doc_id"], r["item_id"], r["changed_values"] > 0) for r in rows) == [(0, 1, False), (1, 1, True)]
 
 
+def test_contamination_in_other_letter_case(spark):
+    item = "In the old town Anna Weiß sold 12 Äpfel to Karl for 5 euros before the Straße was closed."
+    texts = [f"So. {t} The end." for t in (item, item.upper(), item.lower(), item.upper().replace("12", "40"))]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = decontamination.contaminated(_documents(spark, texts), bench).collect()
+    assert sorted((r["doc_id"], r["share"], r["changed_values"]) for r in rows) == [(0, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 1)]
+
+
 def test_toxicity_learns_its_words():
     rng = random.Random(4)
     texts = [_sentence(rng, 80) for _ in range(300)]

@@ -6,8 +6,9 @@ is a typed placeholder, and five-word windows of the templates are joined by has
 capitals tell names, so a copy in other case has other names. A second form of each
 window therefore spells them out, and a window is held if either form matches. A
 document that holds enough of an item's windows is then aligned with the item: where
-the templates agree, each value of the item must stand for one and the same value of
-the document throughout.
+the templates agree, each value of the item should stand for one and the same value of
+the document throughout. One exception can be a slip or two values that happened to be
+equal; a chance likeness has more of them than values that agree.
 """
 
 from __future__ import annotations
@@ -112,8 +113,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     changed_values``: the share of the item's windows that the document holds, at least
     ``min_share``, and how many of the item's values it replaced. Items with fewer words
     than a window name nothing specific and never match, nor do null or empty texts.
-    Repeated rows give one pair. Pairs whose replaced values contradict each other are
-    left out.
+    Repeated rows give one pair. Pairs whose replaced values mostly contradict each other
+    are left out, unless ``min_share`` of the item's windows are there with their own values.
     """
     items = stored(_with_windows(benchmark.select("item_id", "text"), "item_id", window)
                    .where(F.size("windows") > 0).dropDuplicates(["item_id", "windows", "spelled"]), "benchmark-windows")
@@ -131,37 +132,47 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     candidates = stored(
         found.join(needed, F.col("item_id") == F.col("needed_id"))
         .withColumn("share", F.size("held") / F.col("needed")).where(F.col("share") >= min_share)
-        .select("doc_id", "item_id", "share"), "contaminated")
-    return _consistent(documents, items, candidates, window)
+        .select("doc_id", "item_id", "share", "needed"), "contaminated")
+    return _consistent(documents, items, candidates, window, min_share)
 
 
-def _consistent(documents: DataFrame, items: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
-    """Keep the candidates whose values agree along their best alignment."""
+def _consistent(documents: DataFrame, items: DataFrame, candidates: DataFrame, window: int,
+                min_share: float) -> DataFrame:
+    """Keep the candidates whose values mostly agree along their best alignment, and exact copies."""
     hit = candidates.select(F.col("doc_id").alias("hit_id")).distinct()
     texts = (documents.select("doc_id", "text").join(hit, F.col("doc_id") == F.col("hit_id"), "left_semi"))
     held = (_with_windows(texts, "doc_id", window)
             .select("doc_id", "words", F.posexplode_outer(F.arrays_zip("windows", "spelled")).alias("at", "both"))
             .select("doc_id", "at", F.explode(_forms("both")).alias("window"), F.slice("words", F.col("at") + 1, window).alias("words")))
     asked = (items.select("item_id", "words", "template", F.posexplode(F.arrays_zip("windows", "spelled")).alias("place", "both"))
-             .select("item_id", "place", F.explode(_forms("both")).alias("asked"),
+             .select("item_id", "place", F.col("both.windows").alias("typed"), F.explode(_forms("both")).alias("asked"),
                      F.slice("words", F.col("place") + 1, window).alias("asked_words"),
                      F.slice("template", F.col("place") + 1, window).alias("asked_template")))
-    pairs = F.filter(F.arrays_zip("asked_template", "asked_words", "words"),
-                     lambda w: w["asked_template"].isin(NUMBER, NAME, UNIT))
+    slots = F.filter(F.transform(F.arrays_zip("asked_template", "asked_words", "words"), lambda w, i: F.struct(
+        (F.col("place") + i).alias("slot"), w["asked_template"].isin(NUMBER, NAME, UNIT).alias("typed"),
+        _folded(w["asked_words"]).alias("old"), _folded(w["words"]).alias("new"))), lambda s: s["typed"])
     aligned = (candidates.join(asked, "item_id")
                .join(held.withColumnRenamed("doc_id", "held_id"),
                      (F.col("doc_id") == F.col("held_id")) & (F.col("asked") == F.col("window")))
-               .select("doc_id", "item_id", "share", (F.col("at") - F.col("place")).alias("offset"), "place",
-                       F.transform(pairs, lambda w: F.struct(
-                           _folded(w["asked_words"]).alias("old"), _folded(w["words"]).alias("new"))).alias("values")))
+               .select("doc_id", "item_id", "share", "needed", (F.col("at") - F.col("place")).alias("offset"), "place",
+                       "typed", slots.alias("slots")))
     # The windows of one copy of the item all lie at the same offset.
-    copies = (aligned.groupBy("doc_id", "item_id", "share", "offset")
-              .agg(F.countDistinct("place").alias("windows"),
-                   F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+    unchanged = F.forall("slots", lambda s: s["old"] == s["new"])
+    copies = (aligned.groupBy("doc_id", "item_id", "share", "needed", "offset")
+              .agg(F.countDistinct("place").alias("windows"), F.collect_set(F.when(unchanged, F.col("typed"))).alias("exact"),
+                   F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+              .withColumn("values", F.array_distinct(F.transform("slots", lambda s: F.struct(s["old"], s["new"]))))
               .withColumn("contradictions", F.size("values") - F.size(F.array_distinct("values.old")))
               .withColumn("changed_values", F.size(F.filter("values", lambda v: v["old"] != v["new"]))))
-    best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("windows"), "contradictions", "offset")
-    return (copies.withColumn("place", F.row_number().over(best)).where("place = 1 and contradictions = 0")
+    # A slot stands against the others if only it replaces its value in this way.
+    against = F.size(F.filter("slots", lambda s: F.exists("slots", lambda o: (o["old"] == s["old"]) & (o["new"] != s["new"]))
+                              & ~F.exists("slots", lambda o: (o["old"] == s["old"]) & (o["new"] == s["new"])
+                                          & (o["slot"] != s["slot"]))))
+    pair = Window.partitionBy("doc_id", "item_id")
+    exact = F.size(F.array_distinct(F.flatten(F.collect_set("exact").over(pair)))) / F.col("needed")
+    best = pair.orderBy(F.desc("windows"), "contradictions", "offset")
+    return (copies.withColumn("exact_share", exact).withColumn("place", F.row_number().over(best)).where("place = 1")
+            .where((F.col("contradictions") <= 1) | (F.col("exact_share") >= min_share) | (2 * against <= F.size("slots")))
             .select("doc_id", "item_id", "share", "changed_values"))
 
 

@@ -141,6 +141,17 @@ def test_contamination_in_other_letter_case(spark):
     assert sorted((r["doc_id"], r["share"], r["changed_values"]) for r in rows) == [(0, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 1)]
 
 
+def test_contamination_despite_a_contradicting_value(spark):
+    words = " ".join(f"w{chr(97 + i // 8)}{chr(97 + i % 8)}" for i in range(60))
+    pairs = [("The treaty of 2019 was signed in the spring and renewed in late 2019 by both.",
+              "The treaty of 2019 was signed in the spring and renewed in late 2018 by both."),
+             ("There are 3 apples and 3 pears on the old table.", "There are 5 apples and 4 pears on the old table."),
+             (f"{words} 3 3 7 7 {words[::-1]}", f"{words} 1 2 4 5 {words[::-1]}")]
+    bench = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id long, text string")
+    rows = decontamination.contaminated(_documents(spark, [copy for _, copy in pairs]), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed_values"]) for r in rows) == [(0, 0, 1), (1, 1, 2), (2, 2, 4)]
+
+
 def test_toxicity_learns_its_words():
     rng = random.Random(4)
     texts = [_sentence(rng, 80) for _ in range(300)]

@@ -200,6 +200,25 @@ def test_license_notices(spark):
     assert [(r["doc_id"], r["line"], r["family"]) for r in rows] == [(60, 1, "mit")]
 
 
+def test_license_texts_longer_than_their_templates(spark):
+    rng = random.Random(8)
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+           "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to "
+           "permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+           "later version.")
+    texts = [_sentence(rng, 30) + "\n" + _sentence(rng, 20) for _ in range(60)]
+    texts += ["A tool\n\n" + mit + "\n\nMore.", mit.replace("\n", " "), gpl, "Released under the MIT License by Ann.",
+              "This work is licensed under the GNU General Public License, version 2.",
+              "Released under the MIT License\nReleased under the BSD 3-Clause License"]
+    rows = licenses.license_notices(_documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"]) for r in rows) == [
+        (60, 2, "mit"), (61, 0, "mit"), (62, 0, "gpl"), (63, 0, "mit"), (64, 0, "gpl"), (65, 0, "mit"), (65, 1, "bsd")]
+    assert {r["paragraph"] for r in rows if r["doc_id"] == 60} == {mit}
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame(
         [(1, "a", "sum", '{"y": 2, "x": 1}'), (1, "b", "sum", '{"x": "1"}'), (1, "c", "sum", "[1]"), (1, "d", "sum", '{"x":1,"y":2,"z":3}'),

@@ -1,9 +1,9 @@
 """Main text of web pages, from the container that a site's pages agree on.
 
 Pages of one host share a layout. For each page the innermost container with nearly
-all of its readable text is found and described by the tags and classes that lead to
-it, without numbers. The host's pages vote, and every page is then read again at the
-winning path. A page without such a container uses its own.
+all of its readable text is found, widened to the article around it, and described by
+the tags and classes that lead to it, without numbers. The host's pages vote, and every
+page is then read again at the winning path. A page that would lose text uses its own.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTAINERS = frozenset("html body main article section div td".split())
+ARTICLES = ("article", "main")
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
 SKIPPED_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
@@ -41,11 +42,21 @@ SKIPPED_NAMES = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "path", "size", "skipped", "inside", "parent", "start", "end")
+    __slots__ = ("tag", "path", "named", "barred", "inside", "parent", "start", "end", "total", "size", "skipped")
 
-    def __init__(self, tag: str, path: str, skipped: bool, inside: bool, parent: _Element | None, start: int):
-        self.tag, self.path, self.skipped, self.inside, self.parent = tag, path, skipped, inside, parent
-        self.size, self.start, self.end = 0, start, None
+    def __init__(self, tag: str, path: str, named: bool, parent: _Element | None, start: int):
+        self.tag, self.path, self.named, self.parent, self.start, self.end = tag, path, named, parent, start, start
+        self.barred = parent is not None and (parent.barred or tag in SKIPPED_TAGS and tag != "form")
+        self.inside = tag in ARTICLES or parent is not None and parent.inside
+        self.total, self.size, self.skipped = 0, 0, False
+
+
+def _mark_skipped(elements: list[_Element]) -> None:
+    """Skip what is not the article."""
+    for one in elements[1:]:
+        one.skipped = one.parent.skipped or (
+            one.tag in SKIPPED_TAGS or one.tag == "header" and not one.parent.inside
+            or one.named and one.tag not in ("html", "body", *ARTICLES))
 
 
 def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
@@ -55,19 +66,17 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
     counts as readable inside an article only.
     """
     html = html or ""
-    root = _Element("", "", False, False, None, 0)
-    pieces, containers, stack, at = [], [root], [root], 0
+    root = _Element("", "", False, None, 0)
+    found, elements, stack, at = [], [root], [root], 0
 
     def add(text: str) -> None:
-        if text and not stack[-1].skipped:
-            pieces.append(unescape(text))
-            stack[-1].size += len(text) - text.count(" ")
+        if text:
+            found.append((stack[-1], text))
+            stack[-1].total += len("".join(text.split()))
 
     def close(count: int) -> None:
         while len(stack) > count:
-            done = stack.pop()
-            done.end = len(pieces)
-            stack[-1].size += done.size
+            stack.pop().end = len(found)
 
     for token in _TOKEN.finditer(html):
         add(html[at:token.start()])
@@ -75,8 +84,8 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
         tag = (token[3] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE and not stack[-1].skipped:
-            pieces.append(" ")
+        if tag not in INLINE:
+            found.append((stack[-1], " "))
         if token[2]:
             match = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if match:
@@ -87,37 +96,54 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
             names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(token[4])).lower()
             words = set(re.split(r"[^a-z]+", names))
             above = stack[-1]
-            inside = above.inside or tag in ("article", "main")
-            skipped = (above.skipped or tag in SKIPPED_TAGS or tag == "header" and not above.inside
-                       or tag not in ("html", "body", "main", "article") and bool(words & SKIPPED_NAMES))
             step = ".".join([tag, *sorted(w for w in words if w)]) if tag in CONTAINERS else ""
-            one = _Element(tag, f"{above.path}/{step}" if step else above.path, skipped, inside, above, len(pieces))
+            one = _Element(tag, f"{above.path}/{step}" if step else above.path, bool(words & SKIPPED_NAMES), above, len(found))
             stack.append(one)
-            if step and not skipped:
-                containers.append(one)
+            elements.append(one)
     add(html[at:])
-    close(1)
-    root.end = len(pieces)
-    return pieces, containers
+    close(0)
+    _mark_skipped(elements)
+    pieces, places = [], []
+    for one, text in found:
+        places.append(len(pieces))
+        if not one.skipped:
+            pieces.append(unescape(text))
+            one.size += len("".join(text.split()))
+    places.append(len(pieces))
+    for one in reversed(elements[1:]):
+        one.parent.size += one.size
+    for one in elements:
+        one.start, one.end = places[one.start], places[one.end]
+    return pieces, [root, *(e for e in elements[1:] if e.tag in CONTAINERS and not e.skipped)]
 
 
 def main_path(containers: list[_Element]) -> str:
-    """Path of the innermost container with most of the readable text."""
-    enough = MAIN_SHARE * containers[0].size
-    return [c for c in containers if c.size >= enough][-1].path
+    """Path of the article around most of the readable text, or of the innermost container with all of it."""
+    root = containers[0]
+    one, article = [c for c in containers if c.size >= MAIN_SHARE * root.size][-1], None
+    while one:
+        article = one if one.tag in ARTICLES else article
+        one = one.parent
+    return (article or [c for c in containers if c.size == root.size][-1]).path
+
+
+def _at(containers: list[_Element], path: str | None) -> list[_Element]:
+    """The containers at ``path``, without those inside another."""
+    found, done = [], 0
+    for c in containers:
+        if c.path == path and c.start >= done:
+            found.append(c)
+            done = c.end
+    return found
 
 
 def page_text(html: str | None, path: str | None) -> str:
-    """Text of the containers at ``path``, or at the page's own main path if it has none there."""
+    """Text of the containers at ``path``, or at the page's own main path if that holds more."""
     pieces, containers = read_page(html)
-    if not any(c.path == path and c.size for c in containers):
-        path = main_path(containers)
-    text, done = [], 0
-    for c in containers:
-        if c.path == path and c.start >= done:
-            text += [" ", *pieces[c.start:c.end]]
-            done = c.end
-    return " ".join("".join(text).split())
+    chosen, own = _at(containers, path), _at(containers, main_path(containers))
+    if sum(c.size for c in chosen) < sum(c.size for c in own) or not chosen:
+        chosen = own
+    return " ".join("".join(" " + "".join(pieces[c.start:c.end]) for c in chosen).split())
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -182,6 +182,15 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in got} == {1: "Tié One bold word. Two three", 2: "Tié One bold word. Two three", 3: "", 4: ""}
 
 
+def test_page_text_keeps_the_whole_article():
+    body = "<div class='body'><p>" + "long text " * 30 + "</p></div>"
+    page = f"<body><nav>Menu</nav><article><h1>Head</h1><p>lead</p>{body}</article><footer>Foot</footer></body>"
+    whole = "Head lead " + "long text " * 29 + "long text"
+    assert pages.page_text(page, None) == whole
+    assert pages.page_text(page, pages.read_page(page)[1][-1].path) == whole
+    assert pages.page_text(page.replace("article>", "div>"), None) == whole
+
+
 def test_fingerprints_of_halves(spark):
     rng = random.Random(6)
     first, other = _sentence(rng, 300), _sentence(rng, 300)

@@ -52,9 +52,18 @@ class _Element:
 
 
 def _mark_skipped(elements: list[_Element]) -> None:
-    """Skip what is not the article."""
+    """Skip what is not the article, but nothing around the article or most of the text."""
+    for one in reversed(elements[1:]):
+        if not one.barred:
+            one.parent.total += one.total
+    kept = {id(e) for e in elements if not e.barred and e.total and e.total >= MAIN_SHARE * elements[0].total}
+    articles = [e for e in elements if e.tag in ARTICLES and e.total and not e.barred and not e.named]
+    around = max(articles, key=lambda e: e.total, default=None)
+    while around:
+        kept.add(id(around))
+        around = around.parent
     for one in elements[1:]:
-        one.skipped = one.parent.skipped or (
+        one.skipped = one.parent.skipped or id(one) not in kept and (
             one.tag in SKIPPED_TAGS or one.tag == "header" and not one.parent.inside
             or one.named and one.tag not in ("html", "body", *ARTICLES))
 

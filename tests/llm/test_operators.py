@@ -191,6 +191,14 @@ def test_page_text_keeps_the_whole_article():
     assert pages.page_text(page.replace("article>", "div>"), None) == whole
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div id='page' class='site no-comments'", "form"])
+@pytest.mark.parametrize("inner", ["article", "section"])
+def test_page_text_inside_a_wrapper_with_a_skipped_word(wrapper, inner):
+    page = (f"<body><{wrapper}><{inner}><h1>Head</h1><p>{'text ' * 20}</p></{inner}><div class='comments'>Spam</div>"
+            f"</{wrapper.split()[0]}></body>")
+    assert pages.page_text(page, None) == "Head " + "text " * 19 + "text"
+
+
 def test_fingerprints_of_halves(spark):
     rng = random.Random(6)
     first, other = _sentence(rng, 300), _sentence(rng, 300)

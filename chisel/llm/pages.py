@@ -80,8 +80,9 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
 
     def add(text: str) -> None:
         if text:
-            found.append((stack[-1], text))
-            stack[-1].total += len("".join(text.split()))
+            size = 0 if text.isspace() else len("".join(text.split()))
+            found.append((stack[-1], text, size))
+            stack[-1].total += size
 
     def close(count: int) -> None:
         while len(stack) > count:
@@ -94,7 +95,7 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
         if not tag:
             continue
         if tag not in INLINE:
-            found.append((stack[-1], " "))
+            found.append((stack[-1], " ", 0))
         if token[2]:
             match = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if match:
@@ -113,11 +114,11 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
     close(0)
     _mark_skipped(elements)
     pieces, places = [], []
-    for one, text in found:
+    for one, text, size in found:
         places.append(len(pieces))
         if not one.skipped:
             pieces.append(unescape(text))
-            one.size += len("".join(text.split()))
+            one.size += size
     places.append(len(pieces))
     for one in reversed(elements[1:]):
         one.parent.size += one.size

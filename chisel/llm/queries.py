@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.llm import decontamination, languages, licenses, mixing, pages, repeats, simhash, toxicity
+from chisel.llm import decontamination, languages, licenses, mixing, pages, repeats, shingles, simhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in the documents, with their licence family."""
     return licenses.license_notices(table(spark, root, "documents"))
+
+
+def shingle_components(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document that shares most word shingles with others, and whether it stays."""
+    return (shingles.shingle_components(table(spark, root, "documents"))
+            .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -64,14 +64,23 @@ def number_value(value: Column) -> Column:
 def string_or_number_text(value: Column, line: Column, field: str) -> Column:
     """A JSON string's value, or a JSON number's text as written; null otherwise.
 
-    The number text is taken from the line, so ``1.50`` and ``1e2`` stay as the writer
-    gave them: the last number after the field's name that has the parsed value.
+    The parser rewrites numbers, so their text is taken from the line: ``1.50`` and ``1e2``
+    stay as the writer gave them. Fields of nested objects do not count, however alike.
     """
-    written = F.regexp_extract_all(
-        line, F.lit(rf'"{field}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*|NaN|[+-]?Infinity|[+-]?INF)'), F.lit(1))
-    same = F.filter(written, lambda w: F.replace(w, F.lit("INF"), F.lit("Infinity")).try_cast("double")
-                    == F.variant_get(value, "$", "double"))
-    as_text = F.coalesce(F.try_element_at(same, F.lit(-1)), F.variant_get(value, "$", "string"))
+    key = f'"{field}"'
+    number = r"-?[0-9][0-9.eE+-]*|NaN|[+-]?Infinity|[+-]?INF"
+    # Without the contents of strings, every bracket opens or closes an object or array.
+    bare = F.regexp_replace(F.regexp_replace(line, r"\\.", "?"), f'({key})|"[^"]*"', "$1")
+    marks = F.regexp_extract_all(bare, F.lit(rf"([\[{{]|[\]}}]|{key}[ \t\r\n]*:[ \t\r\n]*(?:{number}))"), F.lit(1))
+
+    def step(seen: Column, mark: Column) -> Column:
+        depth = (seen["depth"] + F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0))
+        written = F.when(mark.startswith(key) & (seen["depth"] == 1), mark).otherwise(seen["written"])
+        return F.struct(depth.alias("depth"), written.alias("written"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("written"))
+    last = F.aggregate(marks, start, step, lambda seen: F.regexp_extract(seen["written"], f"({number})$", 1))
+    as_text = F.coalesce(last, F.variant_get(value, "$", "string"))
     return (F.when(is_json_string(value), F.variant_get(value, "$", "string"))
             .when(is_json_number(value), as_text))
 

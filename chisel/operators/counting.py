@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chisel.operators.terms import Stopwords, term_rows
+from chisel.operators.terms import Stopwords, term_rows, word_rows
 
 COUNT_SCHEMA = "kind string, term string, category string, docs bigint"
 COUNT_COLUMNS = ["kind", "term", "category", "docs"]
@@ -69,6 +69,11 @@ def count_documents(docs: DataFrame, stopwords: Stopwords, example: str | None =
     pairs = grouped.select(
         F.when(F.col("_marker"), F.lit("c")).otherwise(F.lit("t")).alias("kind"),
         "term", "category", "docs", *["example" for _ in keep])
+    return with_corpus_record(pairs)
+
+
+def with_corpus_record(pairs: DataFrame) -> DataFrame:
+    """Adds the ``n`` record, the sum of the ``c`` records, to a table of ``t`` and ``c`` records."""
     total = (pairs.where(F.col("kind") == "c")
              .agg(F.sum("docs").cast("bigint").alias("docs"))
              .where(F.col("docs") > 0)
@@ -85,6 +90,17 @@ def merge_counts(*tables: DataFrame) -> DataFrame:
             .agg(F.sum("docs").cast("bigint").alias("docs")))
 
 
+def subtract_counts(counts: DataFrame, gone: DataFrame) -> DataFrame:
+    """Take counts out of a count table; keys with no documents left vanish."""
+    return merge_counts(counts, gone.withColumn("docs", -F.col("docs"))).where(F.col("docs") > 0)
+
+
+def count_words(docs: DataFrame, words: Stopwords) -> DataFrame:
+    """The ``t`` records of the given words alone."""
+    return (word_rows(docs, words).groupBy("term", "category").agg(F.count(F.lit(1)).cast("bigint").alias("docs"))
+            .select(F.lit("t").alias("kind"), *COUNT_COLUMNS[1:]))
+
+
 def term_counts(counts: DataFrame) -> DataFrame:
     """The ``t`` records as ``(term, category, a)``."""
     return counts.where(F.col("kind") == "t").select("term", "category",

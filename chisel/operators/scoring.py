@@ -56,10 +56,10 @@ def attach_term_frequency(term_counts: DataFrame, frequencies: DataFrame) -> Dat
 
 def attach_category_size(term_counts: DataFrame, sizes: DataFrame) -> DataFrame:
     """Adds ``n_c``; pairs whose category has no size are dropped."""
-    return _join_by_category(term_counts, sizes.select("category", "n_c"))
+    return join_by_category(term_counts, sizes.select("category", "n_c"))
 
 
-def _join_by_category(pairs: DataFrame, per_category: DataFrame) -> DataFrame:
+def join_by_category(pairs: DataFrame, per_category: DataFrame) -> DataFrame:
     """Join pairs to one row per category, with each category dealt out by term.
 
     The small side repeats its rows once per part, so a category with most of the
@@ -81,7 +81,7 @@ def scoring_inputs(term_counts: DataFrame, stats: DataFrame) -> DataFrame:
     ``df`` is taken over all of the term's rows before pairs without category
     statistics are dropped.
     """
-    return _join_by_category(with_term_totals(term_counts), stats.select("category", "n_c", "n"))
+    return join_by_category(with_term_totals(term_counts), stats.select("category", "n_c", "n"))
 
 
 def contingency_table(inputs: DataFrame) -> DataFrame:

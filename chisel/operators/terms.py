@@ -126,3 +126,14 @@ def document_terms(docs: DataFrame, stopwords: Stopwords,
                    keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per document and distinct term; documents without terms give none."""
     return term_rows(docs, stopwords, keep=keep)
+
+
+def word_rows(docs: DataFrame, words: Stopwords) -> DataFrame:
+    """One row ``(category, term)`` per document and distinct term that is one of ``words``."""
+    found = T.tokens(F.col("text"))
+    if words.literal is not None:
+        found = F.filter(found, lambda token: token.isin(words.literal))
+    rows = docs.select("category", F.explode(F.array_distinct(found)).alias("term"))
+    if words.literal is None:
+        rows = rows.join(words.table.withColumnRenamed("word", "term"), "term", "left_semi")
+    return rows

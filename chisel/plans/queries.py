@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.operators import counting, documents, report, scoring, selection, terms
+from chisel.operators import counting, documents, features, labels, report, scoring, selection, terms
 from chisel.operators.terms import Stopwords
-from chisel.plans import pipeline
+from chisel.plans import classifier, pipeline
 from chisel.plans.workspace import new_run_folder
 from chisel.sources import counts as saved
 from chisel.sources import stats as side
@@ -353,6 +353,50 @@ def report_changes(spark, root) -> DataFrame:
     return selection.list_changes(old, new)
 
 
+def merged_label_report(spark, root) -> DataFrame:
+    """The report with the spellings of each category merged, written and read back.
+
+    The table of spellings and their categories is written beside it.
+    """
+    work = new_run_folder(spark, "merged-labels")
+    counts = review_counts(spark, root)
+    labels.label_spellings(counts).write.parquet(f"{work}/spellings")
+    merged = labels.merge_labels(counts, spark.read.parquet(f"{work}/spellings"))
+    top = selection.top_terms(pipeline.scores_from_counts(merged), K)
+    write_single_text_file(report.report_lines(top), f"{work}/report.txt")
+    return read_single_text_file(spark, f"{work}/report.txt")
+
+
+def review_features_job(spark, root) -> DataFrame:
+    """Which dictionary terms each review holds, by number; the dictionary is written beside it."""
+    work = new_run_folder(spark, "features")
+    features.numbered_dictionary(review_top_terms(spark, root)).write.parquet(f"{work}/dictionary")
+    found = features.term_features(review_docs(spark, root), stopwords(spark, root),
+                                   spark.read.parquet(f"{work}/dictionary"))
+    found.write.parquet(f"{work}/features")
+    return spark.read.parquet(f"{work}/features")
+
+
+def category_classifier_job(spark, root) -> DataFrame:
+    """Categories predicted for a fifth of the reviews, held out, and for those without one.
+
+    The model and its accuracy are written beside the predictions.
+    """
+    work = new_run_folder(spark, "classifier")
+    reviews = review_fields(spark, root)
+    held_out = F.col("line_id") % 5 == 0
+    labelled = documents.has_label(F.col("category"))
+    model = classifier.train(reviews.where(labelled & ~held_out), stopwords(spark, root), f"{work}/model", K)
+    if model is None:
+        return spark.createDataFrame([], "line_id bigint, category string, predicted string")
+    unseen = reviews.select("line_id", F.when(labelled, F.col("category")).alias("category"), "text").where(
+        held_out | F.col("category").isNull())
+    classifier.predict(model, unseen, stopwords(spark, root)).write.parquet(f"{work}/predictions")
+    predictions = spark.read.parquet(f"{work}/predictions")
+    classifier.accuracy(predictions).write.parquet(f"{work}/accuracy")
+    return predictions
+
+
 # ------------------------------------------------------------ other labellings
 
 

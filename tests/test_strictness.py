@@ -24,6 +24,15 @@ def test_number_text_is_kept_as_written(spark):
     assert [(r["n"], r["t"]) for r in got] == [(n, n) for n in numbers]
 
 
+def test_number_text_of_the_top_level_field_counts(spark):
+    lines = ['{"text":5.0,"n":{"text":5}}', '{"n":[{"text":5},{"x":"}"}],"text":5.0}', '{"a":"\\"text\\":5,{[","text":5.0}',
+             '{"text":5,"text" : 5.0 }', '{"b":"text","text":5.0,"c":"' + '\\n{' * 20000 + '"}']
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    value = json.parse_object(F.col("line"), ["text"])["text"]
+    got = rows.select(json.string_or_number_text(value, F.col("line"), "text").alias("t")).collect()
+    assert [r["t"] for r in got] == ["5.0"] * len(lines)
+
+
 def test_keys_are_exactly_one_array_of_strings(spark):
     texts = ['["n"]', '["c", "A"]', '["n"] junk', '["n"]]', '["c", null]', '["c", 1]', "x"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json.string_array(F.col("t")).alias("a"))

@@ -13,7 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.operators import counting, documents, features, labels, report, scoring, selection, terms
+from chisel.operators import (
+    counting,
+    coverage,
+    documents,
+    features,
+    labels,
+    phrases,
+    report,
+    scoring,
+    selection,
+    significance,
+    terms,
+    trends,
+)
 from chisel.operators.terms import Stopwords
 from chisel.plans import classifier, pipeline
 from chisel.plans.workspace import new_run_folder
@@ -397,6 +410,33 @@ def category_classifier_job(spark, root) -> DataFrame:
     return predictions
 
 
+def rising_terms(spark, root) -> DataFrame:
+    """The terms that reviews of each category use more and more over the years."""
+    return trends.rising_terms(trends.dated_documents(review_lines(spark, root)), stopwords(spark, root), K)
+
+
+def significant_terms(spark, root) -> DataFrame:
+    """Every term typical of a category, with 5% false discoveries over all tests."""
+    return significance.significant_terms(review_counts(spark, root))
+
+
+def phrase_selection_job(spark, root) -> DataFrame:
+    """Top words and two-word phrases of each category; the phrases found are written for later use."""
+    path = new_run_folder(spark, "phrases") + "/phrases"
+    docs, stop = review_docs(spark, root), stopwords(spark, root)
+    phrases.find_phrases(docs, stop).write.parquet(path)
+    found = phrases.count_phrases(docs, stop, spark.read.parquet(path))
+    counts = counting.count_documents(docs, stop).unionByName(found)
+    return selection.top_terms(pipeline.scores_from_counts(counts), K)
+
+
+def term_list_coverage(spark, root) -> DataFrame:
+    """How many reviews the first terms of each category reach, in it and elsewhere."""
+    counts = review_counts(spark, root)
+    top = selection.top_terms(pipeline.scores_from_counts(counts), K)
+    return coverage.list_coverage(review_docs(spark, root), stopwords(spark, root), top, counting.corpus_stats(counts))
+
+
 # ------------------------------------------------------------ other labellings
 
 

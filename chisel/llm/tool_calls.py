@@ -7,7 +7,7 @@ schemas, and written as JSON with sorted keys, so that equal calls give equal te
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chisel.llm.storage import stored
@@ -52,7 +52,7 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
         F.from_json("arguments", "map<string, variant>"), F.create_map().cast("map<string, variant>")))
         .alias("name", "value"))
     kind = F.schema_of_variant("value")
-    json_type = (F.when(kind == "BIGINT", "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number")
+    json_type = (F.when(kind.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$"), "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number")
                  .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
                  .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("null"))
     rules = schemas.select(F.col("tool").alias("of_tool"), "parameter", "type", "required")
@@ -73,15 +73,23 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 def link_tool_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call: ``conv_id, call_id, level, problems, linked, message``.
 
-    Takes ``calls (conv_id, call_id, tool, arguments)`` and ``results (call_id, content)``.
+    Takes ``calls (conv_id, call_id, tool, arguments)``, ``results (conv_id, call_id, content)``
+    and ``needs (conv_id, call_id, needed_id)``. Identifiers count within a conversation only.
     Sorted by level and ``call_id``, a conversation's messages respect all needs.
     ``message`` is the call with its result. Arguments that are no JSON object have the
     problem "not an object" and are written as null. A call without a result is not
-    ``linked``; of several results the smallest text counts; repeated calls count once
-    and calls without an identifier are left out.
+    ``linked``; of several results the smallest text counts, and of several calls with one
+    identifier the first by tool and arguments. Calls without an identifier are left out.
     """
-    calls = stored(calls.select("conv_id", "call_id", "tool", "arguments").where("call_id is not null")
-                   .dropDuplicates(["call_id"]), "tool-calls")
+    def within(id_column: str) -> Column:
+        """An identifier together with its conversation."""
+        return F.when(F.col(id_column).isNotNull(), F.to_json(F.struct("conv_id", F.col(id_column).alias("id"))))
+
+    calls = stored(calls.where("call_id is not null").groupBy("conv_id", F.col("call_id").alias("id"))
+                   .agg(F.min(F.struct("tool", "arguments")).alias("call"))
+                   .select("conv_id", "id", F.to_json(F.struct("conv_id", "id")).alias("call_id"), "call.*"), "tool-calls")
+    results = results.select(within("call_id").alias("call_id"), "content")
+    needs = needs.select(within("call_id").alias("call_id"), within("needed_id").alias("needed_id"))
     parsed = F.try_parse_json("arguments")
     answers = results.groupBy(F.col("call_id").alias("answered")).agg(F.min("content").alias("content"))
     levels = call_levels(calls, needs).withColumnRenamed("call_id", "levelled")
@@ -91,10 +99,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, sche
     return (checked.join(answers, F.col("call_id") == F.col("answered"), "left")
             .join(levels, F.col("call_id") == F.col("levelled"))
             .join(problems, F.col("call_id") == F.col("faulty"), "left")
-            .select("conv_id", "call_id", "level",
+            .select("conv_id", F.col("id").alias("call_id"), "level",
                     F.when(~F.col("valid"), F.array(F.lit("not an object")))
                     .otherwise(F.coalesce("problems", F.array().cast("array<string>"))).alias("problems"),
                     F.col("answered").isNotNull().alias("linked"),
-                    F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"),
+                    F.to_json(F.struct(F.col("parsed").alias("arguments"), "id",
                                        F.col("content").alias("result"), F.col("tool").alias("tool")),
                               {"ignoreNullFields": "false"}).alias("message")))

@@ -111,11 +111,23 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Takes ``(doc_id, text)`` and ``(item_id, text)``; returns ``doc_id, item_id, share,
     changed_values``: the share of the item's windows that the document holds, at least
-    ``min_share``, and how many of the item's values it replaced. Items with fewer words
-    than a window name nothing specific and never match, nor do null or empty texts.
-    Repeated rows give one pair. Pairs whose replaced values mostly contradict each other
+    ``min_share``, and how many of the item's values it replaced. An item with fewer words
+    than a window is searched for as a whole and must keep its own values, which are too
+    few to prove a likeness. Single words name nothing specific and never match, nor do
+    null or empty texts. Repeated rows give one pair. Pairs whose replaced values mostly contradict each other
     are left out, unless ``min_share`` of the item's windows are there with their own values.
     """
+    length = F.size(words(F.col("text")))
+    short = benchmark.where((length > 1) & (length < window)).select(length.alias("length")).distinct().collect()
+    found = _holding(documents, benchmark, window, min_share)
+    for size in sorted(row["length"] for row in short):
+        whole = _holding(documents, benchmark.where(length == size), size, 1.0)
+        found = found.unionByName(whole.where("changed_values = 0"))
+    return found
+
+
+def _holding(documents: DataFrame, benchmark: DataFrame, window: int, min_share: float) -> DataFrame:
+    """The pairs for benchmark items of at least ``window`` words."""
     items = stored(_with_windows(benchmark.select("item_id", "text"), "item_id", window)
                    .where(F.size("windows") > 0).dropDuplicates(["item_id", "windows", "spelled"]), "benchmark-windows")
     wanted = (items.select("item_id", F.explode(F.arrays_zip("windows", "spelled")).alias("both"))

@@ -33,7 +33,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def trigram_counts(text: str | None) -> np.ndarray:
     """Hashed counts of the text's character trigrams; only letters and word breaks count."""
     letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    # Signs such as ½ and Ⅷ count as word characters but are no letters.
+    if letters.replace(" ", "").isnumeric() or not letters:
         return np.zeros(BUCKETS, np.float32)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32)
     mixed = codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1] * np.uint32(0x85EBCA6B) ^ codes[2:] * np.uint32(0xC2B2AE35)

@@ -23,14 +23,16 @@ MAIN_SHARE = 0.7
 HOST_PARTS = 32
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_NAMES = re.compile(r"(?<![\w:-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTAINERS = frozenset("html body main article section div td".split())
 ARTICLES = ("article", "main")
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
+# Headings and paragraphs are part of what surrounds them, whatever they are called.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 SKIPPED_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
 
 # Words in a class, id or role that mark what is not the article.
@@ -103,11 +105,15 @@ def read_page(html: str | None) -> tuple[list[str], list[_Element]]:
         elif tag not in VOID and not token[4].endswith("/"):
             if tag in ("p", "li") and any(e.tag == tag for e in stack[-3:]) and stack[-1].tag not in ("ul", "ol"):
                 close(max(i for i, e in enumerate(stack) if e.tag == tag))
-            names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(token[4])).lower()
-            words = set(re.split(r"[^a-z]+", names))
+            named, words = False, set()
+            for kind, *value in _NAMES.findall(token[4]):
+                own = {w for w in re.split(r"[^a-z]+", "".join(value).lower()) if w}
+                words |= own
+                # Ids are often made from a heading's words, so one word does not mark them.
+                named |= bool(own) and own <= SKIPPED_NAMES if kind.lower() == "id" else bool(own & SKIPPED_NAMES)
             above = stack[-1]
-            step = ".".join([tag, *sorted(w for w in words if w)]) if tag in CONTAINERS else ""
-            one = _Element(tag, f"{above.path}/{step}" if step else above.path, bool(words & SKIPPED_NAMES), above, len(found))
+            step = ".".join([tag, *sorted(words)]) if tag in CONTAINERS else ""
+            one = _Element(tag, f"{above.path}/{step}" if step else above.path, named and tag not in TEXT_TAGS, above, len(found))
             stack.append(one)
             elements.append(one)
     add(html[at:])
@@ -162,7 +168,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Null or empty html gives an empty text. Pages without a valid host vote together.
     """
 
-    @F.pandas_udf("path string, size long")
     def vote(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = [read_page(html)[1] for html in part]
@@ -173,6 +178,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         for html, path in parts:
             yield pd.Series([page_text(h, p) for h, p in zip(html, path)], dtype=object)
 
+    # Spark would run a deterministic function again for the filter on its result.
+    vote = F.pandas_udf(vote, "path string, size long").asNondeterministic()
     host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
     votes = (pages.select(host.alias("host"), vote("html").alias("v")).where("v.size > 0")
              .groupBy("host", "v.path").agg(F.count("*").alias("votes")))

@@ -1,6 +1,7 @@
 """Text corpus operators against brute force and hand-written results; all texts are made up."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -133,6 +134,14 @@ def test_contamination_needs_consistent_values(spark):
     assert sorted((r["doc_id"], r["item_id"], r["changed_values"] > 0) for r in rows) == [(0, 1, False), (1, 1, True)]
 
 
+def test_contamination_by_short_items(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Paris"), (3, "It was in May 1999.")], "item_id long, text string")
+    docs = _documents(spark, ["Tell me: who wrote hamlet? Nobody.", "He asked who wrote Ulysses in Paris.", "Was it in May 1999?",
+                              "Perhaps it was in May 1999, or so.", "It was in May 2001."])
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, bench).collect()}
+    assert found == {(0, 1), (3, 3), (4, 3)}
+
+
 def test_contamination_in_other_letter_case(spark):
     item = "In the old town Anna Weiß sold 12 Äpfel to Karl for 5 euros before the Straße was closed."
     texts = [f"So. {t} The end." for t in (item, item.upper(), item.lower(), item.upper().replace("12", "40"))]
@@ -173,6 +182,10 @@ def test_languages_and_mixtures(spark):
     assert got[21]["lang_pred"] == got[22]["lang_pred"] == "und"
 
 
+def test_signs_are_no_letters():
+    assert not languages.trigram_counts("½ ² Ⅷ 12").any() and languages.trigram_counts("½ cup").any()
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class='content-{0}'>"
             "<h1>Ti&eacute;</h1><p>One <b>bo</b>ld\n word.<p>Two&nbsp;three<script>var t='</p>';</script></p>"
@@ -191,6 +204,20 @@ def test_page_text_keeps_the_whole_article():
     assert pages.page_text(page.replace("article>", "div>"), None) == whole
 
 
+@pytest.mark.parametrize("piece", ["h2 id='search'", "section id='related-work'", "p class='share-price'", "p data-id='ad'"])
+def test_page_text_keeps_pieces_whose_names_hold_a_skipped_word(piece):
+    inner = f"<{piece}>Kept words</{piece.split()[0]}>"
+    page = f"<body><article><p>{'text ' * 20}</p>{inner}<section id='comments'>Spam</section></article></body>"
+    assert pages.page_text(page, None) == "text " * 20 + "Kept words"
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", "<a href='", "<!", "<b x=\"'"])
+def test_page_text_of_unclosed_tags_takes_little_time(unclosed):
+    started = time.perf_counter()
+    pages.page_text("<p>Head " + unclosed * 100_000, None)
+    assert time.perf_counter() - started < 60
+
+
 @pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div id='page' class='site no-comments'", "form"])
 @pytest.mark.parametrize("inner", ["article", "section"])
 def test_page_text_inside_a_wrapper_with_a_skipped_word(wrapper, inner):
@@ -199,14 +226,37 @@ def test_page_text_inside_a_wrapper_with_a_skipped_word(wrapper, inner):
     assert pages.page_text(page, None) == "Head " + "text " * 19 + "text"
 
 
-def test_fingerprints_of_halves(spark):
+def test_fingerprints_place_every_anchor(spark):
+    rng = random.Random(6)
+    texts = [_sentence(rng, 300), "same word " * 40, "a b c d e f", "a b", " ", None]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), "[\\s]+"), lambda w: w != "")
+    rows = table.select("doc_id", words.alias("words"), fingerprints.fingerprint(F.col("text")).alias("found"),
+                        F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
+                                    lambda at: F.xxhash64(F.slice(words, at, 2))).alias("pairs")).collect()
+    for row in rows:
+        places = [anchor & 0xFFFFFFFF for anchor in row["found"]]
+        size = len(row["words"])
+        expected = [at + 1 for at in range(size - 5)
+                    if min(row["pairs"][at:at + 5]) in (row["pairs"][at], row["pairs"][at + 4]) or at in (0, size - 6)] if size > 5 else [1][:size]
+        assert places == expected
+        assert all(b - a <= 6 for a, b in zip(places, places[1:]))
+
+
+def test_likeness_of_edited_texts(spark):
     rng = random.Random(6)
-    first, other = _sentence(rng, 300), _sentence(rng, 300)
-    half = first[:len(first) // 2] + other[:len(other) // 2]
-    prints = [fingerprints.fingerprint(F.lit(t)) for t in (first, half, other, "", "a b")]
-    near = [fingerprints.likeness(prints[0], p) for p in prints] + [fingerprints.likeness(prints[3], prints[3])]
-    got = spark.range(1).select(*near).first()
-    assert got[0] == 1 and 0.15 < got[1] < 0.6 and got[2] < 0.05 and got[3] == 0 and got[5] == 1
+    first, other = _sentence(rng, 4000).split(), _sentence(rng, 4000).split()
+    texts = {"same": first, "one word": first[:2000] + ["x"] + first[2001:], "inserted": first[:2000] + ["x"] + first[2000:],
+             "swapped": first[2000:] + first[:2000], "half": first[:2000] + other[:2000], "shared": other[:3000] + first[:100],
+             "other": other, "none": []}
+    prints = {name: fingerprints.fingerprint(F.lit(" ".join(words))) for name, words in texts.items()}
+    got = spark.range(1).select(*[fingerprints.likeness(prints["same"], p).alias(name) for name, p in prints.items()],
+                                fingerprints.likeness(prints["none"], prints["none"]).alias("empty"),
+                                (fingerprints.as_text(prints["same"]) == fingerprints.as_text(prints["one word"])).alias("hidden")).first()
+    assert got["same"] == got["empty"] == 1 and not got["hidden"]
+    assert 0.98 < got["one word"] < 1 and 0.98 < got["inserted"] < 1
+    assert got["swapped"] < 0.6 and 0.25 < got["half"] < 0.5 and 0 < got["shared"] < 0.05
+    assert got["other"] < 0.001 and got["none"] == 0
 
 
 def test_license_notices(spark):
@@ -239,18 +289,34 @@ def test_license_texts_longer_than_their_templates(spark):
 def test_tool_calls(spark):
     calls = spark.createDataFrame(
         [(1, "a", "sum", '{"y": 2, "x": 1}'), (1, "b", "sum", '{"x": "1"}'), (1, "c", "sum", "[1]"), (1, "d", "sum", '{"x":1,"y":2,"z":3}'),
-         (2, "e", "sum", None)], "conv_id long, call_id string, tool string, arguments string")
-    results = spark.createDataFrame([("a", "3"), ("x", "lost")], "call_id string, content string")
-    needs = spark.createDataFrame([("b", "a"), ("c", "b"), ("d", "e"), ("e", "d"), ("a", "gone")], "call_id string, needed_id string")
+         (1, "f", "sum", None), (2, "e", "sum", '{"x":1.0,"y":1}')], "conv_id long, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([(1, "a", "3"), (1, "x", "lost")], "conv_id long, call_id string, content string")
+    needs = spark.createDataFrame([(1, "b", "a"), (1, "c", "b"), (1, "d", "f"), (1, "f", "d"), (1, "a", "gone")],
+                                  "conv_id long, call_id string, needed_id string")
     schemas = spark.createDataFrame([("sum", "x", "integer", True), ("sum", "y", "number", True)],
                                     "tool string, parameter string, type string, required boolean")
     got = {r["call_id"]: r for r in tool_calls.link_tool_calls(calls, results, needs, schemas).collect()}
-    assert {k: r["level"] for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None}
+    assert {k: r["level"] for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": 0, "f": None}
     assert {k: r["problems"] for k, r in got.items()} == {
-        "a": [], "b": ["missing y", "wrong type x"], "c": ["not an object"], "d": ["unknown z"], "e": ["not an object"]}
+        "a": [], "b": ["missing y", "wrong type x"], "c": ["not an object"], "d": ["unknown z"], "e": [], "f": ["not an object"]}
     assert got["a"]["message"] == '{"arguments":{"x":1,"y":2},"id":"a","result":"3","tool":"sum"}'
 
 
+def test_tool_calls_of_several_chats(spark):
+    # Made-up calls: both chats number theirs from 0, and one call is repeated with other arguments.
+    calls = spark.createDataFrame([(1, "0", "t", '{"x":2}'), (1, "0", "t", '{"x":1}'), (2, "0", "t", "{}"), (None, "0", "t", "{}"),
+                                   (2, None, "t", "{}")], "conv_id long, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([(1, "0", "one"), (2, "0", "two")], "conv_id long, call_id string, content string")
+    needs = spark.createDataFrame([], "conv_id long, call_id string, needed_id string")
+    schemas = spark.createDataFrame([], "tool string, parameter string, type string, required boolean")
+    for order in (calls, calls.orderBy(F.desc("arguments"))):
+        rows = tool_calls.link_tool_calls(order, results, needs, schemas).collect()
+        assert sorted(((r["conv_id"], r["call_id"], r["linked"], r["message"]) for r in rows), key=str) == [
+            (1, "0", True, '{"arguments":{"x":1},"id":"0","result":"one","tool":"t"}'),
+            (2, "0", True, '{"arguments":{},"id":"0","result":"two","tool":"t"}'),
+            (None, "0", False, '{"arguments":{},"id":"0","result":null,"tool":"t"}')]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")

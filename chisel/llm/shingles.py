@@ -169,9 +169,10 @@ def _sketches(part: pd.DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1)
 
 
-def band_links(texts: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between the rows of texts that share a band and have close bitmaps."""
-    banded = texts.select("row", F.explode("bands").alias("band"))
+def band_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between the given rows ``(first)`` of texts that share a band and have close bitmaps."""
+    banded = (texts.select("row", "bands").join(rows, F.col("row") == F.col("first"), "left_semi")
+              .select("row", F.explode("bands").alias("band")))
     shared = stored(banded.groupBy(F.col("band").alias("of_band"))
                     .agg(F.count("*").alias("size"), F.min("row").alias("first")).where("size > 1"), "bands")
     held = banded.join(shared, F.col("band") == F.col("of_band")).select("row", "band", "size", "first")
@@ -246,10 +247,9 @@ def shingle_components(documents: DataFrame, percent: int = 85) -> DataFrame:
     # Equal sets are one text from here on, however many documents hold it.
     sets = stored(signed.where("n_shingles > 0").groupBy("digest")
                   .agg(F.min("row").alias("first"), F.min("doc_id").alias("least_id")), "distinct-sets")
-    texts = signed.join(sets.select("first"), F.col("row") == F.col("first"), "left_semi").drop("doc_id", "digest")
-    families = connected_components(band_links(texts))
+    families = connected_components(band_links(signed, sets.select("first")))
     families = stored(families.unionByName(families.select(F.col("component").alias("node"), "component").distinct()), "families")
-    links = family_links(texts, families, percent)
+    links = family_links(signed, families, percent)
     joined = sets.join(connected_components(links), F.col("first") == F.col("node"), "left").select(
         "digest", "least_id", F.coalesce("component", "first").alias("component"))
     names = joined.groupBy(F.col("component").alias("named")).agg(F.min("least_id").alias("component_id"))

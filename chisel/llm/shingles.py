@@ -48,6 +48,9 @@ LARGE_BAND = 2048
 TASK_ROWS = 50_000
 TASK_SHINGLES = 2_000_000
 
+# Texts whose signatures a worker holds at once.
+PIECE_ROWS = 500
+
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
@@ -121,8 +124,10 @@ def with_signatures(documents: DataFrame) -> DataFrame:
     def signature(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         columns = [field.split()[0] for field in SIGNATURE.split(", ")]
         for part in texts:
-            known = WordHashes()
-            yield pd.DataFrame([_signature(text, known) for text in part], columns=columns)
+            # Results go out in small pieces, so that a worker never holds those of a whole batch.
+            for at in range(0, len(part), PIECE_ROWS):
+                known = WordHashes()
+                yield pd.DataFrame([_signature(text, known) for text in part[at:at + PIECE_ROWS]], columns=columns)
 
     return (documents.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*")
             .withColumn("row", F.monotonically_increasing_id()))
@@ -169,10 +174,9 @@ def _sketches(part: pd.DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), -1)
 
 
-def band_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between the given rows ``(first)`` of texts that share a band and have close bitmaps."""
-    banded = (texts.select("row", "bands").join(rows, F.col("row") == F.col("first"), "left_semi")
-              .select("row", F.explode("bands").alias("band")))
+def band_links(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between rows of distinct ``sets (first, bands)`` that share a band and have close bitmaps."""
+    banded = sets.select(F.col("first").alias("row"), F.explode("bands").alias("band"))
     shared = stored(banded.groupBy(F.col("band").alias("of_band"))
                     .agg(F.count("*").alias("size"), F.min("row").alias("first")).where("size > 1"), "bands")
     held = banded.join(shared, F.col("band") == F.col("of_band")).select("row", "band", "size", "first")
@@ -246,8 +250,8 @@ def shingle_components(documents: DataFrame, percent: int = 85) -> DataFrame:
     signed = stored(with_signatures(documents), "signatures")
     # Equal sets are one text from here on, however many documents hold it.
     sets = stored(signed.where("n_shingles > 0").groupBy("digest")
-                  .agg(F.min("row").alias("first"), F.min("doc_id").alias("least_id")), "distinct-sets")
-    families = connected_components(band_links(signed, sets.select("first")))
+                  .agg(F.min("row").alias("first"), F.min("doc_id").alias("least_id"), F.any_value("bands").alias("bands")), "distinct-sets")
+    families = connected_components(band_links(signed, sets))
     families = stored(families.unionByName(families.select(F.col("component").alias("node"), "component").distinct()), "families")
     links = family_links(signed, families, percent)
     joined = sets.join(connected_components(links), F.col("first") == F.col("node"), "left").select(

@@ -24,8 +24,10 @@ from chisel.operators import (
     scoring,
     selection,
     significance,
+    stability,
     terms,
     trends,
+    variety,
 )
 from chisel.operators.terms import Stopwords
 from chisel.plans import classifier, pipeline
@@ -437,6 +439,17 @@ def term_list_coverage(spark, root) -> DataFrame:
     return coverage.list_coverage(review_docs(spark, root), stopwords(spark, root), top, counting.corpus_stats(counts))
 
 
+def distinct_term_lists(spark, root) -> DataFrame:
+    """The best terms of each category, without those found in mostly the same reviews as a better one."""
+    ranking = selection.ranked_terms(pipeline.scores_from_counts(review_counts(spark, root)))
+    return variety.distinct_lists(review_docs(spark, root), stopwords(spark, root), ranking, K)
+
+
+def rank_stability(spark, root) -> DataFrame:
+    """How likely each top term is to be in its category's list again with other reviews of the same kind."""
+    return stability.rank_stability(review_docs(spark, root), stopwords(spark, root), review_top_terms(spark, root), K)
+
+
 # ------------------------------------------------------------ other labellings
 
 

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chisel.llm.storage import stored
@@ -263,3 +263,15 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     cuts = documents.join(spans, documents.doc_id == spans.span_id, "left").select(
         F.struct(*own).alias("own"), cut(documents.text, spans.found).alias("cut"))
     return cuts.select("own.*", "cut.*")
+
+
+def whole_characters(kept: Column) -> Column:
+    """What is kept of a text, as a string without the bytes of characters that a cut has split.
+
+    Such bytes become replacement characters, and those are deleted. The text's own ones are
+    written as another character and a digit meanwhile.
+    """
+    own, other = F.lit("\uFFFD"), "\uFDD0"
+    marked = F.replace(F.replace(kept.cast("string"), F.lit(other), F.lit(other + "0")), own, F.lit(other + "1"))
+    valid = F.replace(F.make_valid_utf8(marked), own, F.lit(""))
+    return F.replace(F.replace(valid, F.lit(other + "1"), own), F.lit(other + "0"), F.lit(other))

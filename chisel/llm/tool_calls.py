@@ -52,7 +52,10 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
         F.from_json("arguments", "map<string, variant>"), F.create_map().cast("map<string, variant>")))
         .alias("name", "value"))
     kind = F.schema_of_variant("value")
-    json_type = (F.when(kind.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$"), "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number")
+    text = F.col("value").cast("string")
+    # As in JSON schemas, a number without a fraction is an integer however it is written.
+    whole = F.when(kind == "DOUBLE", text.cast("double") % 1 == 0).otherwise(text.rlike(r"^-?\d+(\.0+)?$"))
+    json_type = (F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & whole, "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number")
                  .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
                  .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("null"))
     rules = schemas.select(F.col("tool").alias("of_tool"), "parameter", "type", "required")
@@ -70,6 +73,11 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("problem")).alias("problems")))
 
 
+def canonical_numbers(json: Column) -> Column:
+    """JSON text whose whole numbers have no ``.0``; strings stay as they are."""
+    return F.regexp_replace(json, r'("(?:[^"\\]|\\.)*+")|(?<=\d)\.0(?=[,}\]])', "$1")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call: ``conv_id, call_id, level, problems, linked, message``.
 
@@ -103,6 +111,6 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, sche
                     F.when(~F.col("valid"), F.array(F.lit("not an object")))
                     .otherwise(F.coalesce("problems", F.array().cast("array<string>"))).alias("problems"),
                     F.col("answered").isNotNull().alias("linked"),
-                    F.to_json(F.struct(F.col("parsed").alias("arguments"), "id",
-                                       F.col("content").alias("result"), F.col("tool").alias("tool")),
-                              {"ignoreNullFields": "false"}).alias("message")))
+                    canonical_numbers(F.to_json(
+                        F.struct(F.col("parsed").alias("arguments"), "id", F.col("content").alias("result"), "tool"),
+                        {"ignoreNullFields": "false"})).alias("message")))

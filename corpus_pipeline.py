@@ -27,9 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages they repeat; one that has nothing else goes."""
     cut = repeats.remove_repeats(docs)
-    # A cut inside a character leaves bytes that mean nothing; they go too.
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD+", "")
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(rest)
+    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(repeats.whole_characters(F.col("kept")))
     return cut.where("size(spans) = 0 or length(kept) > 0").select(
         *[F.col(c) for c in docs.columns if c not in ("text", "n_chars")], text.alias("text")
     ).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

@@ -1,5 +1,6 @@
 """Text corpus operators against brute force and hand-written results; all texts are made up."""
 
+import json
 import random
 import time
 from collections import defaultdict
@@ -286,6 +287,48 @@ def test_license_texts_longer_than_their_templates(spark):
     assert {r["paragraph"] for r in rows if r["doc_id"] == 60} == {mit}
 
 
+def test_ordinary_license_notices(spark):
+    rng = random.Random(8)
+    found = {
+        "Licensed under the MIT License.": "mit", "Distributed under the terms of the MIT license.": "mit",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License.": "lgpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "creative-commons",
+        "The data is available under CC BY-SA 3.0 from our site.": "creative-commons",
+        "Our code is published under the GPLv3, see the file COPYING.": "gpl"}
+    others = ["This work is not released under the MIT License.", "The tool isn't yet licensed under the GPL.",
+              "He was licensed under the old rules to drive a bus.", "The software is available under the counter."]
+    texts = [_sentence(rng, 30) + "\n" + _sentence(rng, 20) for _ in range(60)]
+    rows = licenses.license_notices(_documents(spark, texts + list(found) + others)).collect()
+    assert {r["doc_id"] - 60: r["family"] for r in rows} == dict(enumerate(found.values()))
+
+
+def test_numbers_in_tool_calls(spark):
+    # Made-up calls that write equal numbers in several ways.
+    given = ["100.0", "1e2", "100", "1.5", "15e-1", "1" * 40, '"1.0,"', '"a\\\\\\"2.0]"']
+    calls = spark.createDataFrame([(1, str(i), "t", f'{{"x":{x}}}') for i, x in enumerate(given)],
+                                  "conv_id long, call_id string, tool string, arguments string")
+    none = spark.createDataFrame([], "conv_id long, call_id string, needed_id string, content string")
+    schemas = spark.createDataFrame([("t", "x", "integer", True)], "tool string, parameter string, type string, required boolean")
+    got = {int(r["call_id"]): r for r in tool_calls.link_tool_calls(calls, none, none, schemas).collect()}
+    written = [json.loads(got[i]["message"])["arguments"] for i in range(len(given))]
+    texts = [got[i]["message"].split('"id"')[0] for i in range(len(given))]
+    assert texts[0] == texts[1] == texts[2] == '{"arguments":{"x":100},' and texts[3] == texts[4]
+    # Numbers of more than 38 digits are kept as doubles.
+    assert [w["x"] for w in written] == [float(x) if x[0] != '"' else json.loads(x) for x in given]
+    assert {i for i in got if not got[i]["problems"]} == {0, 1, 2, 5}
+
+
+def test_cut_characters(spark):
+    texts = ["é\uFFFD½".encode()[1:], "a\uFDD0\uFDD01\uFFFD\uFFFD€".encode()[:-1], b"", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, kept binary")
+    got = dict(map(tuple, rows.select("id", repeats.whole_characters(F.col("kept"))).collect()))
+    assert got == {0: "\uFFFD½", 1: "a\uFDD0\uFDD01\uFFFD\uFFFD", 2: "", 3: None}
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame(
         [(1, "a", "sum", '{"y": 2, "x": 1}'), (1, "b", "sum", '{"x": "1"}'), (1, "c", "sum", "[1]"), (1, "d", "sum", '{"x":1,"y":2,"z":3}'),

@@ -30,7 +30,10 @@ TRAINING_WINDOWS = 4000
 PASSES = 5
 STEP_SIZE = 0.02
 
-# One of so many documents of each class is kept back to scale the scores.
+# What stands for a word or trigram moves so much less than the rest: a few texts hold it, and they would be learnt by heart.
+RARE_STEP = 0.01
+
+# Scores are scaled by a network that does not know one of so many documents of each class.
 KEPT_BACK = 4
 
 # Words scored together, which bounds a task's memory.
@@ -207,10 +210,16 @@ class Network:
 
 
 def _leaning(toxic: np.ndarray, texts: np.ndarray, all_toxic: float, all_texts: int) -> np.ndarray:
-    """Standard scores of the share of toxic texts among those with a word, less what chance gives."""
+    """How surely toxic texts use a word more than others, or less, beyond what chance gives among so many words.
+
+    This is the signed root of the log-likelihood ratio, which also holds for rare words.
+    """
     share = all_toxic / all_texts
-    score = (toxic - texts * share) / np.sqrt(texts * share * (1 - share) * (1 - texts / (all_texts + 1)))
-    return (np.sign(score) * np.clip(np.abs(score) - 3, 0, 12) / 3).astype(np.float32)
+    own = toxic / texts
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.nan_to_num(own * np.log(own / share)) + np.nan_to_num((1 - own) * np.log((1 - own) / (1 - share)))
+    score, chance = np.sqrt(2 * texts * np.maximum(ratio, 0)), np.sqrt(2 * np.log(max(len(texts), 2)))
+    return (np.sign(own - share) * np.clip(score - chance, 0, 12) / 3).astype(np.float32)
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
@@ -266,16 +275,14 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
                 first, second = moments[k]
                 first += 0.1 * (g - first)
                 second += 0.01 * (g * g - second)
-                model.p[k] -= rate * (first / (1 - 0.9 ** turn)) / (np.sqrt(second / (1 - 0.99 ** turn)) + 1e-6)
+                own_rate = rate * RARE_STEP if k in ("word", "trigram") else rate
+                model.p[k] -= own_rate * (first / (1 - 0.9 ** turn)) / (np.sqrt(second / (1 - 0.99 ** turn)) + 1e-6)
     return model
 
 
-def calibrate(model: Network, texts: list[str], toxic: np.ndarray) -> None:
-    """Scale the log-odds of highest windows to the labels of texts that the network did not learn from.
-
-    Without texts the scale stays as it is.
-    """
-    peaks = np.clip(model.peaks(texts), -20, 20)
+def fitted_scale(peaks: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn log-odds of highest windows into those of a toxic text, by the texts' labels."""
+    peaks = np.clip(peaks, -20, 20)
     slope, shift = 1.0, 0.0
     for _ in range(50):
         odds = slope * peaks + shift
@@ -285,17 +292,19 @@ def calibrate(model: Network, texts: list[str], toxic: np.ndarray) -> None:
                            [(spread * peaks).sum(), spread.sum() + 0.1]])
         move = np.linalg.solve(second, first)
         slope, shift = slope - np.clip(move[0], -1, 1), shift - np.clip(move[1], -1, 1)
-    model.scale = (float(max(slope, 1e-3)), float(shift))
+    return float(max(slope, 1e-3)), float(shift)
 
 
 def fitted_network(texts: list[str], toxic: np.ndarray) -> Network:
-    """A network trained on most of the texts and calibrated on the others."""
+    """A network trained on all texts, with scores scaled by one that has not seen some of them."""
     place = np.empty(len(texts), int)
     for label in (0, 1):
         place[toxic == label] = np.arange((toxic == label).sum())
     kept_back = place % KEPT_BACK == KEPT_BACK - 1
-    model = train([t for t, back in zip(texts, kept_back) if not back], toxic[~kept_back])
-    calibrate(model, [t for t, back in zip(texts, kept_back) if back], toxic[kept_back])
+    model = train(texts, toxic)
+    if kept_back.any():
+        trial = train([t for t, back in zip(texts, kept_back) if not back], toxic[~kept_back])
+        model.scale = fitted_scale(trial.peaks([t for t, back in zip(texts, kept_back) if back]), toxic[kept_back])
     return model
 
 

@@ -42,6 +42,9 @@ TRANSFORM_BYTES = 1 << 21
 # Anchors with more different contexts than fit one transform are compared string by string.
 LARGE_GROUP = TRANSFORM_BYTES // (2 * REPEAT_BYTES)
 
+# A key with at least one in so many rows is hot. There are at most so many, so they fit every executor.
+HOT_SHARE = 1000
+
 
 def _anchor_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every substring of ``width`` bytes, a power of two."""
@@ -198,23 +201,33 @@ def _spans_by_string(compared: DataFrame, length: int) -> DataFrame:
             .select("doc_id", "start", (F.col("start") + length).alias("end")))
 
 
+def _with_repeated_keys(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose keys have more than one of the ``copies`` in ``counts``, with that number.
+
+    Rows with hot keys are matched where they lie; only the others are sent to their keys.
+    """
+    repeated = counts.where("copies > 1").select(*[F.col(k).alias(f"repeated_{k}") for k in keys], "copies")
+    limit = (repeated.agg(F.sum("copies")).first()[0] or 0) / HOT_SHARE
+    hot, others = F.broadcast(repeated.where(F.col("copies") >= limit)), repeated.where(F.col("copies") < limit)
+    same = [F.col(k) == F.col(f"repeated_{k}") for k in keys]
+    found = rows.join(hot, same).unionByName(rows.join(hot, same, "left_anti").join(others, same))
+    return found.select(*rows.columns, "copies")
+
+
 def repeated_spans(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Byte spans ``(doc_id, start, end)`` covering all repeated strings; spans may overlap."""
     found = stored(_anchored_contexts(documents, length), "contexts")
-    # Stored, so that the join reads plain tables on both sides and a very common anchor is split.
-    again = stored(found.groupBy(F.col("anchor").alias("again")).count().where("count > 1"), "repeated-anchors")
-    shared = stored(found.join(again, F.col("anchor") == F.col("again"), "left_semi"), "shared-contexts")
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-anchors")
+    shared = stored(_with_repeated_keys(found, anchors, ["anchor"]).drop("copies"), "shared-contexts")
     distinct = stored(shared.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "size")).alias("sample")), "distinct-contexts")
-
-    copied = distinct.where("copies > 1").select(F.col("anchor").alias("a"), F.col("context").alias("c"))
-    whole = (shared.join(copied, (F.col("anchor") == F.col("a")) & (F.col("context") == F.col("c")), "left_semi")
+    whole = (_with_repeated_keys(shared, distinct, ["anchor", "context"])
              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
 
-    groups = distinct.groupBy(F.col("anchor").alias("a")).agg(F.count("*").alias("kinds")).where("kinds > 1")
-    places = (distinct.join(groups, F.col("anchor") == F.col("a"))
+    groups = stored(distinct.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1"), "compared-anchors")
+    places = (_with_repeated_keys(distinct.select("anchor", "sample"), groups, ["anchor"])
               .groupBy(F.col("sample.doc_id").alias("place_id"))
-              .agg(F.collect_list(F.struct("anchor", "kinds", "sample.start", "sample.size")).alias("places")))
+              .agg(F.collect_list(F.struct("anchor", F.col("copies").alias("kinds"), "sample.start", "sample.size")).alias("places")))
     data = F.encode("text", "utf-8")
     compared = stored(
         documents.join(places, F.col("doc_id") == F.col("place_id"))

@@ -1,6 +1,7 @@
 """Text corpus operators against brute force and hand-written results; all texts are made up."""
 
 import json
+import math
 import random
 import time
 from collections import defaultdict
@@ -126,6 +127,47 @@ def test_mix_meets_its_targets(spark):
         assert target <= 3 * size + 1e-6 and abs(sum(taken) - target) <= max(3, 0.01 * target)
 
 
+def _plain_rates(cells, targets, limit):
+    """Rates of ``{(source, band): words}`` by bisection, first for each level and then for the tilt."""
+    total = sum(cells.values())
+    mean = sum(n * b for (_, b), n in cells.items()) / total
+
+    def rates(tilt):
+        found = {}
+        for source, target in targets.items():
+            own = {b: n for (s, b), n in cells.items() if s == source}
+            low, high = -30.0, 30.0
+            for _ in range(80):
+                level = (low + high) / 2
+                rate = {b: min(limit, math.exp(min(50, level + tilt * (b - mean)))) for b in own}
+                low, high = (level, high) if sum(own[b] * rate[b] for b in own) < target else (low, level)
+            found |= {(source, b): r for b, r in rate.items()}
+        return found
+
+    low, high = -5.0, 5.0
+    for _ in range(50):
+        tilt = (low + high) / 2
+        excess = sum(n * r * (b - mean) for ((_, b), n), r in zip(cells.items(), map(rates(tilt).get, cells)))
+        low, high = (tilt, high) if excess + mixing.TILT_COST * total * tilt < 0 else (low, tilt)
+    return rates(tilt)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_rates_equal_those_of_a_plain_solver(spark, seed):
+    rng = random.Random(seed)
+    longest = {"a": 9, "b": 5, "c": 7, "d": 6}
+    rows = [(s, 2 ** rng.randint(0, longest[s])) for s in "aabbbbbbccccccccd" * 30]
+    sizes = spark.createDataFrame(rows, "source string, size long")
+    targets = mixing.source_targets(sizes, (5.0, 2.0, 1.0), 3)
+    cells = defaultdict(int)
+    for source, size in rows:
+        cells[source, size.bit_length() - 1] += size
+    wanted = _plain_rates(cells, {r["source"]: r["target"] for r in targets.collect()}, 3)
+    got = {(r["source"], r["band"]): r["rate"] for r in mixing.balanced_rates(sizes, targets, 3).collect()}
+    assert got == pytest.approx(wanted, abs=2e-3)
+    assert len({r for (s, _), r in got.items() if s == "a"}) > 1
+
+
 def test_contamination_needs_consistent_values(spark):
     item = "Yesterday Tom Lee bought 3 red apples for 5 euros and Tom gave 3 to a friend."
     texts = [f"So. {item} The end.", "Yesterday Ann Lee bought 12 red apples for 30 dollars and Ann gave 12 to a friend.",

@@ -75,8 +75,9 @@ def _with_node(cuts: DataFrame, words: DataFrame, part: str) -> DataFrame:
                    .withColumn("node", F.monotonically_increasing_id()), "trie-nodes")
     parts = F.when(F.length("string") <= SHORT_NODE, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
     dealt = F.when(F.length(part) <= SHORT_NODE, F.pmod(F.hash("id"), F.lit(PARTS))).otherwise(0)
+    # Spark judges both sides by the few words they come from; taken for small, one would pass through the driver.
     return (cuts.withColumn("part", dealt)
-            .join(nodes.select("string", "node", F.explode(parts).alias("of_part")),
+            .join(nodes.select("string", "node", F.explode(parts).alias("of_part")).hint("merge"),
                   (F.col(part) == F.col("string")) & (F.col("part") == F.col("of_part")))
             .drop(part, "string", "part", "of_part").withColumnRenamed("node", part))
 

@@ -1,18 +1,5 @@
 """Intermediate tables on the cluster's shared storage."""
 
-from __future__ import annotations
+from chisel.plans.workspace import stored
 
-from pyspark.sql import DataFrame
-
-from chisel.plans.workspace import new_run_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint storage and read it back.
-
-    This cuts the lineage: what follows survives the loss of any executor without
-    computing ``df`` again, and Spark knows the table's size when it plans joins.
-    """
-    folder = f"{new_run_folder(df.sparkSession, purpose)}/{purpose}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["stored"]

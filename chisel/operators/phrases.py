@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chisel.functions import text as T
 from chisel.operators.terms import Stopwords
+from chisel.plans.workspace import stored
 
 # A phrase occurs at least this often, and chance explains its count with a probability under 0.1%.
 MIN_OCCURRENCES = 5
@@ -52,7 +53,8 @@ def likelihood_ratio(k: Column, r: Column, s: Column, n: Column) -> Column:
 
 def find_phrases(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
     """``(first, second, phrase, occurrences, g2)`` of every phrase in the documents."""
-    pairs = word_pairs(docs, stopwords, ()).groupBy("first", "second").agg(F.count("*").alias("k"))
+    # Stored, so that the texts are split once and joins know how large the pairs are.
+    pairs = stored(word_pairs(docs, stopwords, ()).groupBy("first", "second").agg(F.count("*").alias("k")), "word-pairs")
     firsts = pairs.groupBy("first").agg(F.sum("k").alias("r"))
     seconds = pairs.groupBy("second").agg(F.sum("k").alias("s"))
     total = pairs.agg(F.sum("k").alias("n")).scalar()
@@ -65,8 +67,13 @@ def find_phrases(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
 
 
 def count_phrases(docs: DataFrame, stopwords: Stopwords, phrases: DataFrame) -> DataFrame:
-    """``t`` count records of the phrases: how many documents of each category hold them."""
-    rows = word_pairs(docs, stopwords, ("category",), distinct=True)
-    return (rows.join(phrases.select("first", "second", F.col("phrase").alias("term")), ["first", "second"])
-            .groupBy("term", "category").agg(F.count("*").alias("docs"))
+    """``t`` count records of the phrases: how many documents of each category hold them.
+
+    Pairs are counted before the join, which never broadcasts them: Spark would judge them
+    by the size of the compressed texts, and there are far more of them.
+    """
+    pairs = (word_pairs(docs, stopwords, ("category",), distinct=True)
+             .groupBy("first", "second", "category").agg(F.count("*").alias("docs")))
+    named = phrases.select("first", "second", F.col("phrase").alias("term"))
+    return (pairs.join(named.hint("merge"), ["first", "second"])
             .select(F.lit("t").alias("kind"), "term", "category", "docs"))

@@ -31,7 +31,7 @@ from chisel.operators import (
 )
 from chisel.operators.terms import Stopwords
 from chisel.plans import classifier, pipeline
-from chisel.plans.workspace import new_run_folder
+from chisel.plans.workspace import new_run_folder, stored
 from chisel.sources import counts as saved
 from chisel.sources import stats as side
 from chisel.sources.text_files import read_single_text_file, write_single_text_file
@@ -428,7 +428,7 @@ def phrase_selection_job(spark, root) -> DataFrame:
     docs, stop = review_docs(spark, root), stopwords(spark, root)
     phrases.find_phrases(docs, stop).write.parquet(path)
     found = phrases.count_phrases(docs, stop, spark.read.parquet(path))
-    counts = counting.count_documents(docs, stop).unionByName(found)
+    counts = stored(counting.count_documents(docs, stop).unionByName(found), "counts")
     return selection.top_terms(pipeline.scores_from_counts(counts), K)
 
 

@@ -9,9 +9,9 @@ from fractions import Fraction
 import pytest
 
 import brute
-from chisel.operators import phrases, significance
+from chisel.operators import counting, coverage, phrases, selection, significance
 from chisel.operators.terms import Stopwords
-from chisel.plans import queries
+from chisel.plans import pipeline, queries
 
 SCALES = ["sf0.001", "odd"]
 
@@ -168,3 +168,28 @@ def test_coverage_of_the_lists(spark, data_dir, scale):
             expected.append((category, rank, term, inside, len(reached) - inside, inside / sizes[category],
                              (len(reached) - inside) / (len(docs) - sizes[category])))
     _close(queries.term_list_coverage(spark, root).collect(), expected)
+
+
+def _broadcast_texts(df):
+    """How many broadcasts of the plan hold single rows that were made by splitting texts, not counts of them."""
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    inside = [next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines)) for i in range(len(lines))]
+    broadcasts = ["\n".join(lines[i:inside[i]]) for i, line in enumerate(lines) if "- BroadcastExchange" in line]
+    return sum("Generate explode" in held and "Aggregate" not in held for held in broadcasts)
+
+
+def _review_table(spark, folder):
+    # Made-up reviews.
+    rows = [(i, "AB"[i % 2], f"hot dog number{'abcde'[i % 5]} word{'abc'[i % 3]}") for i in range(60)]
+    spark.createDataFrame(rows, "line_id long, category string, text string").write.parquet(f"{folder}/reviews")
+    return spark.read.parquet(f"{folder}/reviews")
+
+
+def test_word_pairs_of_reviews_are_not_broadcast(spark, scratch):
+    docs, stopwords = _review_table(spark, scratch), Stopwords.from_list(spark, ["none"])
+    # More phrases than the few reviews hold, as when texts are far better compressed than lists of words.
+    named = [("hot", "dog", "hot_dog"), *[(f"first{i}", f"second{i}", f"first{i}_second{i}") for i in range(2000)]]
+    found = phrases.count_phrases(docs, stopwords, spark.createDataFrame(named, "first string, second string, phrase string"))
+    assert {(r["term"], r["category"], r["docs"]) for r in found.collect()} == {("hot_dog", "A", 30), ("hot_dog", "B", 30)}
+    assert _broadcast_texts(found) == 0

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.operators.terms import Stopwords, term_rows
+from chisel.plans.workspace import stored
+
+# Longer lists, all categories taken together, are joined with a shuffle.
+MAX_BROADCAST_TERMS = 200_000
 
 
 def list_coverage(docs: DataFrame, stopwords: Stopwords, top: DataFrame, stats: DataFrame) -> DataFrame:
@@ -14,8 +18,11 @@ def list_coverage(docs: DataFrame, stopwords: Stopwords, top: DataFrame, stats:
     A document is covered by a list from the best rank among its terms on, so one row per
     document and list is enough, and ranks add up. ``stats`` has ``(category, n_c, n)``.
     """
+    top = stored(top, "top-terms")
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     lists = top.select("term", F.col("category").alias("list"), "rank")
+    # Left to itself, Spark may broadcast the documents' terms: it judges them by the size of the compressed texts.
+    lists = F.broadcast(lists) if lists.count() <= MAX_BROADCAST_TERMS else lists.hint("merge")
     reached = (term_rows(rows, stopwords, ("_row",)).join(lists, "term")
                .groupBy("_row", "category", "list").agg(F.min("rank").alias("rank")))
     inside = F.col("category") == F.col("list")

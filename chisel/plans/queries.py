@@ -434,7 +434,7 @@ def phrase_selection_job(spark, root) -> DataFrame:
 
 def term_list_coverage(spark, root) -> DataFrame:
     """How many reviews the first terms of each category reach, in it and elsewhere."""
-    counts = review_counts(spark, root)
+    counts = stored(review_counts(spark, root), "counts")
     top = selection.top_terms(pipeline.scores_from_counts(counts), K)
     return coverage.list_coverage(review_docs(spark, root), stopwords(spark, root), top, counting.corpus_stats(counts))
 

@@ -193,3 +193,12 @@ def test_word_pairs_of_reviews_are_not_broadcast(spark, scratch):
     found = phrases.count_phrases(docs, stopwords, spark.createDataFrame(named, "first string, second string, phrase string"))
     assert {(r["term"], r["category"], r["docs"]) for r in found.collect()} == {("hot_dog", "A", 30), ("hot_dog", "B", 30)}
     assert _broadcast_texts(found) == 0
+
+
+def test_terms_of_reviews_are_not_broadcast_to_their_lists(spark, scratch):
+    docs, stopwords = _review_table(spark, scratch), Stopwords.from_list(spark, ["none"])
+    counts = counting.count_documents(docs, stopwords)
+    top = selection.top_terms(pipeline.scores_from_counts(counts)).localCheckpoint()
+    reached = coverage.list_coverage(docs, stopwords, top, counting.corpus_stats(counts).localCheckpoint())
+    assert reached.count() == top.count() > 0
+    assert _broadcast_texts(reached) == 0

@@ -61,11 +61,13 @@ def count_documents(docs: DataFrame, stopwords: Stopwords, example: str | None =
     lowest = [F.min(key).alias("example") for key in keep]
     # The kind is read from an aggregate output, not from the grouping key: a filter
     # on a grouping key would be pushed below the aggregation and split it into one
-    # tokenizing scan per kind, while this way every kind shares one aggregation.
+    # tokenizing scan per kind, while this way every kind shares one aggregation. The
+    # marker comes first, as in the records below: Spark only shares an aggregation whose
+    # functions are in the same order.
     grouped = (term_rows(docs, stopwords, keep, with_document_marker=True)
                .groupBy("term", "category")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("docs"),
-                    F.max(F.col("term").isNull()).alias("_marker"), *lowest))
+               .agg(F.max(F.col("term").isNull()).alias("_marker"),
+                    F.count(F.lit(1)).cast("bigint").alias("docs"), *lowest))
     pairs = grouped.select(
         F.when(F.col("_marker"), F.lit("c")).otherwise(F.lit("t")).alias("kind"),
         "term", "category", "docs", *["example" for _ in keep])

@@ -419,7 +419,7 @@ def rising_terms(spark, root) -> DataFrame:
 
 def significant_terms(spark, root) -> DataFrame:
     """Every term typical of a category, with 5% false discoveries over all tests."""
-    return significance.significant_terms(review_counts(spark, root))
+    return significance.significant_terms(stored(review_counts(spark, root), "counts"))
 
 
 def phrase_selection_job(spark, root) -> DataFrame:

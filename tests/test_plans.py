@@ -24,6 +24,12 @@ def test_top_terms_plan_runs_in_the_jvm_and_shares_one_aggregation(spark, data_d
     assert "ReusedExchange" in plan
 
 
+def test_counting_splits_every_text_once(spark, data_dir):
+    counts = Q.one_pass_counts(spark, f"{data_dir.rstrip('/')}/sf0.001")
+    plan = _executed_plan(counts).split("== Initial Plan ==")[0]
+    assert "ReusedExchange [term#" in plan
+
+
 def test_saved_counts_scan_reads_only_the_term_partition(spark, scratch):
     from chisel.sources import counts as saved
     # Made-up counts for the test.

@@ -23,6 +23,7 @@ from chisel.operators import counting, report, selection
 from chisel.operators.documents import review_documents
 from chisel.operators.terms import Stopwords
 from chisel.plans.pipeline import TOP_K, scores_from_counts
+from chisel.plans.workspace import stored
 from chisel.sources import counts as saved
 from chisel.sources.text_files import is_complete, list_children, write_single_text_file
 
@@ -69,6 +70,8 @@ class SavedCorpus:
 def save_corpus(lines: DataFrame, stopwords: DataFrame, folder: str) -> SavedCorpus:
     """Count all review ``lines`` and save the counts, with no file withdrawn."""
     corpus = SavedCorpus(lines.sparkSession, folder.rstrip("/"))
+    # Used twice, and finding them can take as long as counting does.
+    stopwords = stored(stopwords.select("word"), "stopwords")
     counts = counting.count_documents(review_documents(lines, keep=()), Stopwords.of(stopwords))
     corpus.replace(counts, stopwords, corpus.spark.createDataFrame([], "file string"))
     return corpus

@@ -1,6 +1,9 @@
 """Saved counts after withdrawals and stopword changes equal counts made anew; all reviews are made up."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from chisel.operators import counting, documents
 from chisel.operators.terms import Stopwords
@@ -69,3 +72,13 @@ def test_an_unfinished_version_is_ignored(spark, scratch):
     assert _rows(corpus.counts()) == before
     with pytest.raises(FileNotFoundError):
         saved_corpus.SavedCorpus(spark, f"{scratch}/other").counts()
+
+
+def test_saved_stopwords_are_those_of_the_counts(spark, scratch):
+    # A made-up list that comes out differently each time it is read.
+    terms = [f"word{a}{b}" for a in "abcdefgh" for b in "abcde"]
+    chosen = F.udf(lambda: os.urandom(1)[0] < 128, "boolean").asNondeterministic()
+    lines = spark.createDataFrame([("a", f'{{"category":"A","reviewText":"{" ".join(terms)}"}}')], "file string, value string")
+    corpus = saved_corpus.save_corpus(lines, _words(spark, *terms).where(chosen()), f"{scratch}/corpus")
+    counted = [r["term"] for r in corpus.counts().where("kind = 't'").collect()]
+    assert sorted(counted + [r["word"] for r in corpus.stopwords().collect()]) == sorted(terms)

@@ -51,12 +51,21 @@ def term_document_frequency(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
 
 
 def count_documents(docs: DataFrame, stopwords: Stopwords, example: str | None = None) -> DataFrame:
-    """All counts from one pass, as tagged records ``(kind, term, category, docs)``.
+    """All counts as tagged records ``(kind, term, category, docs)``.
 
     The ``n`` record is present only when there is at least one document. With
     ``example``, the name of a key column, records also carry as ``example`` the lowest
     key among the documents they count.
     """
+    return with_corpus_record(count_pairs(docs, stopwords, example))
+
+
+def count_pairs(docs: DataFrame, stopwords: Stopwords, example: str | None = None) -> DataFrame:
+    """The ``t`` and ``c`` records of :func:`count_documents`, from one pass.
+
+    Spark may split the texts anew for every use of the result, as filters of one use move
+    below the aggregation. Who uses it more than once should store it first.
+    """
     keep = () if example is None else (example,)
     lowest = [F.min(key).alias("example") for key in keep]
     # The kind is read from an aggregate output, not from the grouping key: a filter
@@ -68,10 +77,9 @@ def count_documents(docs: DataFrame, stopwords: Stopwords, example: str | None =
                .groupBy("term", "category")
                .agg(F.max(F.col("term").isNull()).alias("_marker"),
                     F.count(F.lit(1)).cast("bigint").alias("docs"), *lowest))
-    pairs = grouped.select(
+    return grouped.select(
         F.when(F.col("_marker"), F.lit("c")).otherwise(F.lit("t")).alias("kind"),
         "term", "category", "docs", *["example" for _ in keep])
-    return with_corpus_record(pairs)
 
 
 def with_corpus_record(pairs: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from chisel.sources.text_files import (
     withdraw_text_file,
     write_single_text_file,
 )
-from chisel.plans.workspace import new_run_folder
+from chisel.plans.workspace import new_run_folder, stored
 
 TOP_K = selection.TOP_K
 
@@ -41,14 +41,19 @@ def scores_from_counts(counts: DataFrame) -> DataFrame:
     return scoring.chi_square_scores(inputs)
 
 
+def stored_counts(docs: DataFrame, stopwords: Stopwords) -> DataFrame:
+    """The counts of a document table, stored so that every text is split once however often they are used."""
+    return counting.with_corpus_record(stored(counting.count_pairs(docs, stopwords), "counts"))
+
+
 def top_terms_of_documents(docs: DataFrame, stopwords: Stopwords, k: int = TOP_K) -> DataFrame:
     """``(category, rank, term, chi2)``: the k most distinctive terms of each category."""
-    return selection.top_terms(scores_from_counts(counting.count_documents(docs, stopwords)), k)
+    return selection.top_terms(scores_from_counts(stored_counts(docs, stopwords)), k)
 
 
 def report_of_documents(docs: DataFrame, stopwords: Stopwords, k: int = TOP_K) -> DataFrame:
-    """``(line_no, line)`` of the report for a document table."""
-    return report.report_lines(top_terms_of_documents(docs, stopwords, k))
+    """``(line_no, line)`` of the report for a document table, with nothing stored in between."""
+    return report.report_lines(selection.top_terms(scores_from_counts(counting.count_documents(docs, stopwords)), k))
 
 
 def merged_shard_counts(shards: list[DataFrame], stopwords: Stopwords) -> DataFrame:

@@ -77,6 +77,11 @@ def review_counts(spark, root) -> DataFrame:
     return counting.count_documents(review_docs(spark, root), stopwords(spark, root))
 
 
+def stored_review_counts(spark, root) -> DataFrame:
+    """The same counts, stored for queries that use them several times."""
+    return pipeline.stored_counts(review_docs(spark, root), stopwords(spark, root))
+
+
 def review_scoring_inputs(spark, root) -> DataFrame:
     counts = review_counts(spark, root)
     return scoring.scoring_inputs(counting.term_counts(counts), counting.corpus_stats(counts))
@@ -419,7 +424,7 @@ def rising_terms(spark, root) -> DataFrame:
 
 def significant_terms(spark, root) -> DataFrame:
     """Every term typical of a category, with 5% false discoveries over all tests."""
-    return significance.significant_terms(stored(review_counts(spark, root), "counts"))
+    return significance.significant_terms(stored_review_counts(spark, root))
 
 
 def phrase_selection_job(spark, root) -> DataFrame:
@@ -428,13 +433,13 @@ def phrase_selection_job(spark, root) -> DataFrame:
     docs, stop = review_docs(spark, root), stopwords(spark, root)
     phrases.find_phrases(docs, stop).write.parquet(path)
     found = phrases.count_phrases(docs, stop, spark.read.parquet(path))
-    counts = stored(counting.count_documents(docs, stop).unionByName(found), "counts")
+    counts = counting.with_corpus_record(stored(counting.count_pairs(docs, stop).unionByName(found), "counts"))
     return selection.top_terms(pipeline.scores_from_counts(counts), K)
 
 
 def term_list_coverage(spark, root) -> DataFrame:
     """How many reviews the first terms of each category reach, in it and elsewhere."""
-    counts = stored(review_counts(spark, root), "counts")
+    counts = stored_review_counts(spark, root)
     top = selection.top_terms(pipeline.scores_from_counts(counts), K)
     return coverage.list_coverage(review_docs(spark, root), stopwords(spark, root), top, counting.corpus_stats(counts))
 

@@ -65,3 +65,10 @@ def test_documents_without_terms_still_count(spark):
                                                              ("B", "word")}
     sizes = {r.category: r.n_c for r in counting.category_sizes(docs).collect()}
     assert sizes == {"A": 2, "B": 1}
+
+
+def test_top_terms_of_documents_split_no_text_again(spark, capsys):
+    docs = spark.createDataFrame(DOCS, "category string, text string")
+    top_terms_of_documents(docs, Stopwords.from_list(spark, ["none"])).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "split(" not in plan

@@ -446,7 +446,7 @@ def term_list_coverage(spark, root) -> DataFrame:
 
 def distinct_term_lists(spark, root) -> DataFrame:
     """The best terms of each category, without those found in mostly the same reviews as a better one."""
-    ranking = selection.ranked_terms(pipeline.scores_from_counts(review_counts(spark, root)))
+    ranking = selection.ranked_terms(pipeline.scores_from_counts(stored_review_counts(spark, root)))
     return variety.distinct_lists(review_docs(spark, root), stopwords(spark, root), ranking, K)
 
 

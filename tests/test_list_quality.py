@@ -98,3 +98,11 @@ def test_stability_ignores_the_order_of_rows(spark):
         docs = spark.createDataFrame(some, "line_id long, category string, text string").repartition(3)
         results.append(sorted(map(tuple, stability.rank_stability(docs, Stopwords.from_list(spark, ["none"]), top, 2).collect())))
     assert results[0] == results[1] and results[0][0] == ("A", 1, "samea", 1.0)
+
+
+def test_distinct_lists_take_their_ranking_from_stored_counts(spark, data_dir, monkeypatch, capsys):
+    ranked = queries.selection.ranked_terms
+    monkeypatch.setattr(queries.selection, "ranked_terms", lambda scores: (scores.explain(), ranked(scores))[1])
+    queries.distinct_term_lists(spark, f"{data_dir}/sf0.001")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "split(" not in plan

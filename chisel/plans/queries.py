@@ -452,7 +452,10 @@ def distinct_term_lists(spark, root) -> DataFrame:
 
 def rank_stability(spark, root) -> DataFrame:
     """How likely each top term is to be in its category's list again with other reviews of the same kind."""
-    return stability.rank_stability(review_docs(spark, root), stopwords(spark, root), review_top_terms(spark, root), K)
+    counts = stored_review_counts(spark, root)
+    inputs = scoring.scoring_inputs(counting.term_counts(counts), counting.corpus_stats(counts))
+    top = selection.top_terms(scoring.chi_square_scores(inputs), K)
+    return stability.rank_stability(review_docs(spark, root), stopwords(spark, root), top, K, inputs=inputs)
 
 
 # ------------------------------------------------------------ other labellings

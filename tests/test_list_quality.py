@@ -106,3 +106,18 @@ def test_distinct_lists_take_their_ranking_from_stored_counts(spark, data_dir, m
     queries.distinct_term_lists(spark, f"{data_dir}/sf0.001")
     plan = capsys.readouterr().out
     assert "Scan parquet" in plan and "split(" not in plan
+
+
+def test_terms_out_of_reach_are_not_counted_in_draws(spark):
+    from chisel.operators import counting, scoring, selection
+    # Made-up reviews: "plain" and "dull" are as common in one category as in the other.
+    rows = [(i, "AB"[i % 2], ["alpha", "beta"][i % 2] + [" plain", " dull", ""][i % 3]) for i in range(3000)]
+    docs, none = spark.createDataFrame(rows, "line_id long, category string, text string"), Stopwords.from_list(spark, ["none"])
+    counts = counting.count_documents(docs, none)
+    inputs = scoring.scoring_inputs(counting.term_counts(counts), counting.corpus_stats(counts))
+    assert sorted(r["term"] for r in stability.contenders(inputs, 1).collect()) == ["alpha", "beta"]
+    assert len(stability.contenders(inputs, 4).collect()) == 4
+    top = selection.top_terms(scoring.chi_square_scores(inputs), 2)
+    some, everything = (sorted(map(tuple, stability.rank_stability(docs, none, top, 2, draws=20, inputs=given).collect()))
+                        for given in (inputs, None))
+    assert some == everything and len(some) == 4

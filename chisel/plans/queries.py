@@ -31,7 +31,7 @@ from chisel.operators import (
 )
 from chisel.operators.terms import Stopwords
 from chisel.plans import classifier, pipeline
-from chisel.plans.workspace import new_run_folder, stored
+from chisel.plans.workspace import new_run_folder, spread_if_small, stored
 from chisel.sources import counts as saved
 from chisel.sources import stats as side
 from chisel.sources.text_files import read_single_text_file, write_single_text_file
@@ -39,22 +39,9 @@ from chisel.sources.text_files import read_single_text_file, write_single_text_f
 K = selection.TOP_K
 
 
-# Tables of fewer splits than this, about 2 GB, may be spread over idle cores.
-SMALL_TABLE_SPLITS = 16
-
-
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder, spread over the cluster's cores when it is small.
-
-    A scan of a file with a single row group yields one busy task; rows of so small
-    a table are spread round-robin. Larger tables are never shuffled, however many
-    cores the cluster has.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(cores, SMALL_TABLE_SPLITS):
-        df = df.repartition(cores)
-    return df
+    """One table of the folder, spread over the cluster's cores when it is small."""
+    return spread_if_small(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 # ------------------------------------------------------------------ inputs

@@ -1,8 +1,8 @@
 """Finding licence notices in documents and naming their licence family.
 
 A logistic regression on word n-grams tells each paragraph's family or that it is no
-licence text. Its threshold is set on paragraphs it did not learn from, so that almost
-none of the ordinary ones passes. What it names must then contain nearly all of one of
+licence text. It learns from half of all ordinary paragraphs, and its threshold is set on
+the other half, so that almost none of them passes. What it names must then contain nearly all of one of
 the family's templates; licences go on after their opening, and notices name authors.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,13 +62,12 @@ UNKNOWN = "unknown"
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-FEATURES = 1 << 14
 
 # Every template has one of these in so many places that no text without them can be similar.
 MARKS = r"(?i)licen[sc]|permi|redistribut|software|\b[al]?gpl|\bmpl\b|under (?:the terms of )?(?:a |the )?(?:cc|creative|apache)\b"
 
-# Ordinary paragraphs to learn from, and again as many to set the threshold on.
-ORDINARY_PARAGRAPHS = 2000
+# What all ordinary paragraphs together weigh at most, so that the templates count beside any number of them.
+ORDINARY_WEIGHT = 2000.0
 PASSING_SHARE = 0.001
 OPENING_WEIGHT = 1.0
 
@@ -88,12 +87,6 @@ def _phrase(words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Lines with words: ``(doc_id, line, paragraph, words)``."""
-    return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-            .withColumn("words", _words(F.col("paragraph"))).where(F.size("words") > 0))
-
-
 def _paragraphs(documents: DataFrame) -> DataFrame:
     """Lines and wrapped paragraphs that may be notices: ``(doc_id, line, paragraph, whole, words)``.
 
@@ -118,14 +111,29 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
             .where(F.col("paragraph").rlike(MARKS)).withColumn("words", _words(F.col("paragraph"))).where(F.size("words") > 0))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add sparse ``features``: which words and word pairs a paragraph has."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
-    return (HashingTF(numFeatures=FEATURES, inputCol="grams", outputCol="features", binary=True)
-            .transform(paired.withColumn("grams", F.concat("words", "pairs"))))
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """Add ``grams``: the words and word pairs of ``words``."""
+    return NGram(n=2, inputCol="words", outputCol="pairs").transform(rows).withColumn("grams", F.concat("words", "pairs"))
+
+
+def _vectorizer(templates: DataFrame) -> CountVectorizerModel:
+    """Turns ``grams`` into sparse ``features``: which grams of the templates a paragraph has."""
+    known = _with_grams(templates).select(F.explode("grams").alias("gram")).distinct()
+    return CountVectorizerModel.from_vocabulary(sorted(row.gram for row in known.collect()), "grams", "features").setBinary(True)
+
+
+def _ordinary_paragraphs(documents: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
+    """Features of every line that has words but no mark of a licence: ``(features, learn)``.
+
+    Such lines are certain to be ordinary. Equal ones are all learnt from, or none is.
+    """
+    lines = (documents.select(F.explode(F.split("text", "\n")).alias("paragraph"))
+             .where(F.col("paragraph").rlike(r"[\p{L}\p{N}]") & ~F.col("paragraph").rlike(MARKS + "|copyright"))
+             .select(_words(F.col("paragraph")).alias("words")))
+    return vectorizer.transform(_with_grams(lines)).select("features", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("learn"))
 
 
-def _classifier(templates: DataFrame, ordinary: DataFrame):
+def _classifier(templates: DataFrame, ordinary: DataFrame, vectorizer: CountVectorizerModel):
     """Fitted model and its class names; the last one is :data:`UNKNOWN`."""
     names = [*TEMPLATES, UNKNOWN]
     number = reduce(lambda c, i: c.when(F.col("family") == names[i], float(i)), range(1, len(names)),
@@ -133,8 +141,10 @@ def _classifier(templates: DataFrame, ordinary: DataFrame):
     # Wordings lose their first or last word in turn, so that no single one decides.
     variants = templates.select("family", "weight", F.explode(F.array(
         "words", F.slice("words", 2, 1000), F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(1))))).alias("words"))
-    rows = variants.unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "words", F.lit(1.0).alias("weight")))
-    examples = stored(_with_features(rows.withColumn("label", number)).select("label", "features", "weight"), "licence-examples")
+    wordings = vectorizer.transform(_with_grams(variants)).select(number.alias("label"), "features", "weight")
+    weight = min(1.0, ORDINARY_WEIGHT / max(1, ordinary.count()))
+    examples = wordings.unionByName(ordinary.select(
+        F.lit(float(len(names) - 1)).alias("label"), "features", F.lit(weight).alias("weight")))
     return LogisticRegression(regParam=0.0001, maxIter=60, family="multinomial", weightCol="weight").fit(examples), names
 
 
@@ -151,22 +161,19 @@ def license_notices(documents: DataFrame) -> DataFrame:
     templates = spark.createDataFrame([(f, t, weights[t]) for f, ts in TEMPLATES.items() for t in ts],
                                       "family string, template string, weight double")
     templates = templates.withColumn("words", _words(F.col("template")))
-    # Paragraphs without any mark of a licence are certain to be ordinary.
-    chance = (documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY_PARAGRAPHS // 4))
-    ordinary = stored(_lines(chance).where(~F.col("paragraph").rlike(MARKS + "|copyright"))
-                      .orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line").limit(2 * ORDINARY_PARAGRAPHS)
-                      .select("words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("learn")), "ordinary-paragraphs")
-    model, names = _classifier(templates, ordinary.where("learn"))
+    vectorizer = _vectorizer(templates)
+    ordinary = stored(_ordinary_paragraphs(documents, vectorizer), "ordinary-paragraphs")
+    model, names = _classifier(templates, ordinary.where("learn"), vectorizer)
 
     def judged(rows: DataFrame) -> DataFrame:
-        return (model.transform(_with_features(rows))
+        return (model.transform(rows)
                 .withColumn("odds", F.slice(vector_to_array("probability"), 1, len(names) - 1))
                 .withColumn("likely", F.array_max("odds")))
 
     passing = judged(ordinary.where("not learn")).approxQuantile("likely", [1 - PASSING_SHARE], 0.0001)
     threshold = max([0.5, *passing])
     family = F.element_at(F.array(*map(F.lit, names)), F.array_position("odds", F.col("likely")).cast("int"))
-    named = judged(_paragraphs(documents)).where(F.col("likely") > threshold).select(
+    named = judged(vectorizer.transform(_with_grams(_paragraphs(documents)))).where(F.col("likely") > threshold).select(
         "doc_id", "line", "paragraph", "words", "whole", "joined", family.alias("family"), F.col("likely").alias("probability"))
     wordings = F.broadcast(templates.groupBy(F.col("family").alias("of_family"))
                            .agg(F.collect_list(_shingles(F.col("words"))).alias("wordings"),

@@ -310,6 +310,12 @@ def test_license_notices(spark):
     assert [(r["doc_id"], r["line"], r["family"]) for r in rows] == [(60, 1, "mit")]
 
 
+def test_license_notices_learn_from_every_ordinary_paragraph(spark):
+    documents = _documents(spark, ["\n".join(f"ordinary line {n} of the text" for n in range(10)) + "\n\nMIT License"] * 600)
+    vectorizer = licenses.CountVectorizerModel.from_vocabulary(["the", "of the"], "grams", "features")
+    assert licenses._ordinary_paragraphs(documents, vectorizer).count() == 6000
+
+
 def test_license_texts_longer_than_their_templates(spark):
     rng = random.Random(8)
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
